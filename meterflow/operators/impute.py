@@ -150,3 +150,16 @@ __all__ = [
     "slot_donor_times",
     "slots_in_gaps",
 ]
+
+
+def curated_text(curated: DataFrame) -> DataFrame:
+    """Curated rows in the delivery text layout: ``MM/dd/yy`` dates and ``HH:mm:ss`` times."""
+    return curated.select(
+        "source_file",
+        F.col("account_id").alias("Account_ID"),
+        F.date_format("ts", "MM/dd/yy").alias("date"),
+        F.date_format("ts", "HH:mm:ss").alias("time"),
+        "kwh",
+        "peak_kwh",
+        "status",
+    )

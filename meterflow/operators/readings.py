@@ -32,8 +32,11 @@ def repeated_header_rows(raw: DataFrame) -> DataFrame:
     return raw.where(is_header_line()).select("source_file", "line_no")
 
 
-def parse_readings(raw: DataFrame) -> DataFrame:
-    """Typed meter lines with a ``valid`` flag; embedded header lines dropped."""
+def parse_readings(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed meter lines with a ``valid`` flag; embedded header lines dropped.
+
+    Columns named in ``keep`` are carried through unchanged.
+    """
     lines = drop_header_lines(raw)
     typed = lines.select(
         "source_file",
@@ -42,6 +45,7 @@ def parse_readings(raw: DataFrame) -> DataFrame:
         parse_reading_ts("date", "time").alias("ts"),
         parse_decimal("kwh").alias("kwh"),
         parse_decimal("peak_kwh").alias("peak_kwh"),
+        *keep,
     )
     return typed.withColumn("valid", F.col("account_id").isNotNull() & F.col("ts").isNotNull())
 

@@ -115,3 +115,33 @@ def holiday_calendar_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.explode(F.sequence("lo", "hi")).alias("year")
     )
     return cal.holiday_calendar_check(hol, rule_holidays_for_years(years))
+
+
+def curated_text_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated rows in the delivery text layout, one output per source file when written."""
+    t = MeterTables(spark, tables_dir)
+    return impute.curated_text(impute.curate(t.parsed, t.holidays))
+
+
+def file_audit(spark: SparkSession, tables_dir: str, prefix: str = "curated_", run_ts=None) -> DataFrame:
+    """One audit row per raw file; the size is the file's delimited text length in bytes."""
+    import datetime as dt
+
+    from meterflow.functions.text import format_audit_time
+    from meterflow.operators.audit import file_audit as audit_rows
+    from meterflow.sources.delimited import RAW_READING_COLUMNS
+
+    t = MeterTables(spark, tables_dir)
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    line_bytes = F.octet_length(F.concat_ws("\t", *[F.coalesce(F.col(c), F.lit("")) for c in RAW_READING_COLUMNS])) + 1
+    header_bytes = len("\t".join(RAW_READING_COLUMNS)) + 1
+    sizes = t.raw.groupBy("source_file").agg((F.sum(line_bytes) + header_bytes).alias("file_size"))
+    return audit_rows(t.raw, format_audit_time(run_ts, "short"), prefix, sizes)
+
+
+def merge_curated_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curated history upserted with this run's curated rows, one row per account and time."""
+    from meterflow.operators.history import merge_history, stored_history
+
+    t = MeterTables(spark, tables_dir)
+    return merge_history(stored_history(t.curated), impute.curate(t.parsed, t.holidays))

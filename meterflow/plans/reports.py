@@ -172,3 +172,25 @@ def approx_interval_kwh_quantiles(spark: SparkSession, tables_dir: str, accuracy
         F.percentile_approx("kwh", 0.5, accuracy).alias("median_kwh"),
         F.percentile_approx("kwh", 0.95, accuracy).alias("p95_kwh"),
     )
+
+
+def source_audit(spark: SparkSession, tables_dir: str, destination: str = "usage_report.tsv", run_ts=None) -> DataFrame:
+    """The report job's audit: row counts of customers, curated lines and each utility's sales."""
+    import datetime as dt
+
+    from meterflow.plans.jobs import source_audit_rows
+
+    t = MeterTables(spark, tables_dir)
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    return source_audit_rows({"customers": t.customers, "curated": t.curated, "sales": t.sales}, destination, run_ts)
+
+
+def curate_and_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reconciliation over the curated history plus this run's newly curated rows."""
+    from meterflow.operators.impute import curate
+    from meterflow.plans.jobs import combined_monthly_usage
+
+    t = MeterTables(spark, tables_dir)
+    monthly = combined_monthly_usage(t.curated, curate(t.parsed, t.holidays))
+    report = usage.usage_report(_enriched(t), monthly)
+    return usage.reconciliation_report(report, usage.reported_sales_report(t.sales))
