@@ -45,6 +45,18 @@ def date_span(dates: DataFrame) -> DataFrame:
     )
 
 
+def lookback_days(n: int, holiday_count: int) -> tuple[int, int]:
+    """Days to look back for ``n`` workday donors and for ``n`` weekend donors.
+
+    Each holiday removes at most one weekday, so ``n + holiday_count`` weekdays
+    always hold ``n`` workdays; every week holds five weekdays and two weekend
+    days, and one extra week covers where the target falls in its own week.
+    """
+    workday_back = 7 * (-(-(n + holiday_count) // 5)) + 7
+    weekend_back = 7 * (-(-n // 2)) + 7
+    return workday_back, weekend_back
+
+
 def donor_dates(dates: DataFrame, holidays: DataFrame, n: int = 3, holiday_count: int | None = None) -> DataFrame:
     """``date, day_type, rank, donor_date`` with ``n`` ranked donor dates per date.
 
@@ -53,8 +65,7 @@ def donor_dates(dates: DataFrame, holidays: DataFrame, n: int = 3, holiday_count
     """
     if holiday_count is None:
         holiday_count = holidays.select("date").distinct().count()
-    workday_back = 7 * (-(-(n + holiday_count) // 5)) + 7
-    weekend_back = 7 * (-(-n // 2)) + 7
+    workday_back, weekend_back = lookback_days(n, holiday_count)
     typed = day_types(dates, holidays)
     hol = holidays.select(F.col("date").alias("cand"), F.lit(True).alias("cand_hol")).distinct()
 

@@ -66,6 +66,35 @@ def read_raw_readings(
     files = reader.text(_as_list(paths)).select(
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_size").alias("file_size"),
+        F.col("value"),
+    )
+    return split_raw_files(files, sep, measure_token)
+
+
+def raw_file_stream(spark: SparkSession, landing_dir: str, glob: str = "*", max_files_per_trigger: int = 1) -> DataFrame:
+    """Whole raw files landing in ``landing_dir`` as a stream: source_file, file_size, value.
+
+    Files are read as whole binary objects so every line keeps its line
+    number; the stream picks up each new file once.
+    """
+    files = (
+        spark.readStream.format("binaryFile")
+        .option("pathGlobFilter", glob)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .load(landing_dir)
+    )
+    return files.select(
+        F.substring_index("path", "/", -1).alias("source_file"),
+        F.col("length").alias("file_size"),
+        F.decode("content", "UTF-8").alias("value"),
+    )
+
+
+def split_raw_files(files: DataFrame, sep: str = "\t", measure_token: str = "kwh") -> DataFrame:
+    """Whole-file rows (source_file, file_size, value) split into numbered, named raw lines."""
+    files = files.select(
+        "source_file",
+        "file_size",
         F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n", -1).alias("lines"),
     )
     lines = files.select(
