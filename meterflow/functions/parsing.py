@@ -25,21 +25,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _date_parts(text: Column, pivot: int | None):
-    month = F.regexp_extract(text, DATE_PATTERN, 1).cast("int")
-    day = F.regexp_extract(text, DATE_PATTERN, 2).cast("int")
-    year_text = F.regexp_extract(text, DATE_PATTERN, 3)
-    year = year_text.cast("int")
+def _date_from_text(text: Column, pivot: int | None) -> Column:
+    # One pattern test, then cheap splitting: the pattern guarantees three digit groups.
+    parts = F.split(text, "/")
+    month = F.get(parts, 0).try_cast("int")
+    day = F.get(parts, 1).try_cast("int")
+    year_text = F.get(parts, 2)
+    year = year_text.try_cast("int")
     if pivot is None:
         two_digit = year + 2000
     else:
         two_digit = F.when(year >= pivot, year + 1900).otherwise(year + 2000)
     year = F.when(F.length(year_text) == 2, two_digit).otherwise(year)
-    return year, month, day
-
-
-def _date_from_text(text: Column, pivot: int | None) -> Column:
-    year, month, day = _date_parts(text, pivot)
     midnight = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
     return F.when(text.rlike(DATE_PATTERN), F.to_date(midnight))
 
@@ -60,10 +57,10 @@ def parse_holiday_date(c) -> Column:
 def time_of_day_seconds(c) -> Column:
     """Seconds after midnight for ``H:MM:SS``; ``24:00:00`` gives 86400; else null."""
     text = _col(c)
-    hour = F.regexp_extract(text, TIME_PATTERN, 1).cast("int")
-    minute = F.regexp_extract(text, TIME_PATTERN, 2).cast("int")
-    second = F.regexp_extract(text, TIME_PATTERN, 3).cast("int")
-    regular = F.when(text.rlike(TIME_PATTERN) & (hour <= 23), hour * 3600 + minute * 60 + second)
+    parts = F.split(text, ":")
+    hour = F.get(parts, 0).try_cast("int")
+    secs = hour * 3600 + F.get(parts, 1).try_cast("int") * 60 + F.get(parts, 2).try_cast("int")
+    regular = F.when(text.rlike(TIME_PATTERN), F.when(hour <= 23, secs))
     return F.when(text == "24:00:00", F.lit(86400)).otherwise(regular)
 
 
@@ -77,9 +74,9 @@ def parse_reading_ts(date_text, time_text) -> Column:
 def parse_decimal(c) -> Column:
     """Plain signed decimal text, blanks around allowed; other text, NaN and infinity give null."""
     text = _col(c)
-    value = F.regexp_extract(text, DECIMAL_PATTERN, 1).try_cast("double")
-    finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return F.when(text.rlike(DECIMAL_PATTERN) & finite, value)
+    value = F.trim(text, F.lit(" \t")).try_cast("double")
+    finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+    return F.when(text.rlike(DECIMAL_PATTERN), F.when(finite, value))
 
 
 def seconds_between(start, end) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.parsing import seconds_between
 from meterflow.operators.calendar import donor_dates
-from meterflow.operators.gaps import SERIES_KEYS, missing_slots, reading_gaps, slots_in_gaps
+from meterflow.operators.gaps import SERIES_KEYS, gaps_from_times, reading_gaps, slots_in_gaps
 
 CURATED_COLUMNS = ["source_file", "line_no", "account_id", "ts", "kwh", "peak_kwh", "status"]
 OBSERVED, FILLED = "N", "Y"
@@ -43,13 +43,19 @@ def slot_donor_times(slots: DataFrame, holidays: DataFrame, keys=SERIES_KEYS, n:
     return joined.select(*keys, "ts", "rank", donor_ts.alias("donor_ts"))
 
 
-def donor_values(valid: DataFrame, keys=SERIES_KEYS) -> DataFrame:
+def series_points(valid: DataFrame, keys=SERIES_KEYS) -> DataFrame:
+    """One row per series and distinct reading time with its mean non-null energy (``value``).
+
+    Gap finding and donor lookup both read this one aggregate, so the valid
+    lines are shuffled once for both; repeats collapse map-side first.
+    """
+    return valid.groupBy(*keys, "ts").agg(F.avg("kwh").alias("value"))
+
+
+def donor_values(valid: DataFrame, keys=SERIES_KEYS, points: DataFrame | None = None) -> DataFrame:
     """Mean non-null energy per series and reading time: ``keys..., donor_ts, value``."""
-    return (
-        valid.where(F.col("kwh").isNotNull())
-        .groupBy(*keys, F.col("ts").alias("donor_ts"))
-        .agg(F.avg("kwh").alias("value"))
-    )
+    points = points if points is not None else series_points(valid, keys)
+    return points.where(F.col("value").isNotNull()).select(*keys, F.col("ts").alias("donor_ts"), "value")
 
 
 def fill_from_donors(slot_donors: DataFrame, values: DataFrame, keys=SERIES_KEYS) -> DataFrame:
@@ -64,8 +70,11 @@ def fill_from_donors(slot_donors: DataFrame, values: DataFrame, keys=SERIES_KEYS
 
 def filled_slots(valid: DataFrame, holidays: DataFrame, keys=SERIES_KEYS, n: int = 3) -> DataFrame:
     """Every missing slot with its donor mean (null without donors) and donor count."""
-    slots = missing_slots(valid, keys)
-    return fill_from_donors(slot_donor_times(slots, holidays, keys, n), donor_values(valid, keys), keys)
+    keys = list(keys)
+    points = series_points(valid, keys)
+    slots = slots_in_gaps(gaps_from_times(points.select(*keys, "ts"), keys), keys)
+    values = donor_values(valid, keys, points)
+    return fill_from_donors(slot_donor_times(slots, holidays, keys, n), values, keys)
 
 
 def donor_coverage(filled: DataFrame, n: int = 3) -> DataFrame:

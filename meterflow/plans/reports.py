@@ -145,12 +145,18 @@ def monthly_peak_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_profile_by_day_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean energy per account, day type and time of day."""
     t = MeterTables(spark, tables_dir)
-    lines = t.valid.where(F.col("kwh").isNotNull()).withColumn("date", F.to_date("ts"))
-    types = cal.day_types(t.reading_dates(), t.holidays)
+    # Sum per account, date and time of day first, so the day-type join sees one row per
+    # reading time rather than per line, and the hot account's lines combine map-side.
+    daily = (
+        t.valid.where(F.col("kwh").isNotNull())
+        .groupBy("account_id", F.to_date("ts").alias("date"), F.date_format("ts", "HH:mm:ss").alias("time_of_day"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("kwh").alias("s"))
+    )
+    types = cal.day_types(daily.select("date").distinct(), t.holidays)
     return (
-        lines.join(types, "date")
-        .groupBy("account_id", "day_type", F.date_format("ts", "HH:mm:ss").alias("time_of_day"))
-        .agg(F.count(F.lit(1)).alias("n_lines"), F.avg("kwh").alias("mean_kwh"))
+        daily.join(types, "date")
+        .groupBy("account_id", "day_type", "time_of_day")
+        .agg(F.sum("n").alias("n_lines"), (F.sum("s") / F.sum("n")).alias("mean_kwh"))
     )
 
 

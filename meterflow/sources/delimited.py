@@ -60,10 +60,10 @@ def read_raw_readings(
     ``measure_token``; a file with no such column fails the job when read.
     Empty fields and blank lines become nulls.
     """
-    reader = spark.read.option("wholetext", True)
+    reader = spark.read
     if recursive:
         reader = reader.option("recursiveFileLookup", True)
-    files = reader.text(_as_list(paths)).select(
+    files = reader.text(_as_list(paths), wholetext=True).select(
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("value"),
