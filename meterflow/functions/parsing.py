@@ -33,11 +33,11 @@ def _date_from_text(text: Column, pivot: int | None) -> Column:
     year_text = F.get(parts, 2)
     year = year_text.try_cast("int")
     if pivot is None:
-        two_digit = year + 2000
+        full_year = F.when(F.length(year_text) == 2, year + 2000).otherwise(year)
     else:
-        two_digit = F.when(year >= pivot, year + 1900).otherwise(year + 2000)
-    year = F.when(F.length(year_text) == 2, two_digit).otherwise(year)
-    midnight = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
+        century = F.when(year >= pivot, F.lit(1900)).otherwise(F.lit(2000))
+        full_year = year + F.when(F.length(year_text) == 2, century).otherwise(F.lit(0))
+    midnight = F.try_make_timestamp_ntz(full_year, month, day, F.lit(0), F.lit(0), F.lit(0))
     return F.when(text.rlike(DATE_PATTERN), F.to_date(midnight))
 
 
@@ -71,6 +71,52 @@ def parse_reading_ts(date_text, time_text) -> Column:
     return F.to_timestamp_ntz(day) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
 
 
+def staged_reading_columns(lines, date_col: str = "date", time_col: str = "time", number_cols=("kwh", "peak_kwh"), keep=()):
+    """Parse date, time and numbers of ``lines`` in two projections; returns ``_ts`` and the numbers.
+
+    The first projection splits each field once and casts each number once;
+    the second builds the values from those named pieces. Because every piece
+    is used several times, the optimizer keeps the two projections apart and
+    each split or cast runs once per line, inside one generated code stage.
+    """
+    d, t = F.col(date_col), F.col(time_col)
+    first = lines.select(
+        *keep,
+        d.rlike(DATE_PATTERN).alias("_d_ok"),
+        F.split(d, "/").alias("_dp"),
+        t.rlike(TIME_PATTERN).alias("_t_ok"),
+        (t == "24:00:00").alias("_t_24"),
+        F.split(t, ":").alias("_tp"),
+        *[F.col(c).rlike(DECIMAL_PATTERN).alias(f"_{c}_ok") for c in number_cols],
+        *[F.trim(F.col(c), F.lit(" \t")).try_cast("double").alias(f"_{c}_v") for c in number_cols],
+    )
+    parts = first.select(
+        *keep,
+        "_d_ok",
+        F.get("_dp", 0).try_cast("int").alias("_m"),
+        F.get("_dp", 1).try_cast("int").alias("_dd"),
+        F.get("_dp", 2).try_cast("int").alias("_y"),
+        F.length(F.get("_dp", 2)).alias("_yl"),
+        "_t_ok",
+        "_t_24",
+        F.get("_tp", 0).try_cast("int").alias("_h"),
+        F.get("_tp", 1).try_cast("int").alias("_mi"),
+        F.get("_tp", 2).try_cast("int").alias("_s"),
+        *[
+            F.when(F.col(f"_{c}_ok") & ~F.isnan(f"_{c}_v") & (F.abs(f"_{c}_v") != F.lit(float("inf"))), F.col(f"_{c}_v")).alias(c)
+            for c in number_cols
+        ],
+    )
+    century = F.when(F.col("_y") >= CENTURY_PIVOT, F.lit(1900)).otherwise(F.lit(2000))
+    year = F.col("_y") + F.when(F.col("_yl") == 2, century).otherwise(F.lit(0))
+    midnight = F.when(F.col("_d_ok"), F.try_make_timestamp_ntz(year, F.col("_m"), F.col("_dd"), F.lit(0), F.lit(0), F.lit(0)))
+    secs = F.when(F.col("_t_24"), F.lit(86400)).when(
+        F.col("_t_ok") & (F.col("_h") <= 23), F.col("_h") * 3600 + F.col("_mi") * 60 + F.col("_s")
+    )
+    ts = F.to_timestamp_ntz(F.to_date(midnight)) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
+    return parts.select(*keep, ts.alias("_ts"), *number_cols)
+
+
 def parse_decimal(c) -> Column:
     """Plain signed decimal text, blanks around allowed; other text, NaN and infinity give null."""
     text = _col(c)

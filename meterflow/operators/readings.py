@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.parsing import parse_decimal, parse_mdy_date, parse_reading_ts, time_of_day_seconds
+from meterflow.functions.parsing import parse_mdy_date, staged_reading_columns, time_of_day_seconds
 
 PARSED_COLUMNS = ["source_file", "line_no", "account_id", "ts", "kwh", "peak_kwh", "valid"]
 
@@ -37,16 +37,9 @@ def parse_readings(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     Columns named in ``keep`` are carried through unchanged.
     """
-    lines = drop_header_lines(raw)
-    typed = lines.select(
-        "source_file",
-        "line_no",
-        F.col("Account_ID").alias("account_id"),
-        parse_reading_ts("date", "time").alias("ts"),
-        parse_decimal("kwh").alias("kwh"),
-        parse_decimal("peak_kwh").alias("peak_kwh"),
-        *keep,
-    )
+    lines = drop_header_lines(raw).withColumnRenamed("Account_ID", "account_id")
+    staged = staged_reading_columns(lines, keep=("source_file", "line_no", "account_id", *keep))
+    typed = staged.select("source_file", "line_no", "account_id", F.col("_ts").alias("ts"), "kwh", "peak_kwh", *keep)
     return typed.withColumn("valid", F.col("account_id").isNotNull() & F.col("ts").isNotNull())
 
 
