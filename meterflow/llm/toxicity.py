@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -78,31 +79,35 @@ class ToxicityModel:
         return score
 
 
-def fit(samples: Iterable[tuple[str | None, int, float]], steps: int = 200, rate: float = 0.2) -> ToxicityModel:
-    """Fit word weights to (text, label, weight) samples by gradient steps on the noisy-or likelihood."""
-    bags, labels, importance = [], [], []
-    seen = {0: Counter(), 1: Counter()}
-    for text, label, weight in samples:
-        sentences = [WORD.findall(s.lower()) for s in SENTENCE.findall(text or "")] or [[]]
-        bags.append([Counter(f for w in s for f in features(w)) for s in sentences])
-        seen[label].update({f for bag in bags[-1] for f in bag})
-        labels.append(label)
-        importance.append(weight)
-    y, v = np.array(labels, dtype=float), np.array(importance)
-    n = {k: max(1, labels.count(k)) for k in (0, 1)}
-    # Features that occur in several documents and tell the labels apart.
-    telling = [
-        f
-        for f, k in (seen[0] + seen[1]).items()
-        if k >= 3 and abs(math.log((seen[1][f] + 0.5) / n[1]) - math.log((seen[0][f] + 0.5) / n[0])) > 1
+def _telling(texts: list[str | None], labels: np.ndarray) -> list[str]:
+    """Features of at least three documents that are much more frequent under one label."""
+    size = 1 << 22
+    rough = np.zeros(size, dtype=np.int32)
+    documents = lambda: ({f for w in set(WORD.findall((t or "").lower())) for f in features(w)} for t in texts)
+    # A count by hash first, since most features occur once and need no entry of their own.
+    for own in documents():
+        rough[np.unique(np.fromiter((hash(f) % size for f in own), dtype=np.int64, count=len(own)))] += 1
+    often, seen = rough >= 3, {0: Counter(), 1: Counter()}
+    for own, label in zip(documents(), labels.tolist()):
+        seen[label].update(f for f in own if often[hash(f) % size])
+    n = {k: max(1, int((labels == k).sum())) for k in (0, 1)}
+    log_share = lambda f, k: math.log((seen[k][f] + 0.5) / n[k])
+    return [
+        f for f in {*seen[0], *seen[1]} if seen[0][f] + seen[1][f] >= 3 and abs(log_share(f, 1) - log_share(f, 0)) > 1
     ]
+
+
+def fit(texts: list[str | None], labels: list[int], importance: list[float], steps: int = 200, rate: float = 0.2) -> ToxicityModel:
+    """Fit word weights to labelled texts by gradient steps on the noisy-or likelihood."""
+    y, v = np.array(labels), np.array(importance)
+    telling = _telling(texts, y)
     index = {f: i for i, f in enumerate(sorted(telling))}
-    feature, sentence, document = [], [], []
-    for d, bag in enumerate(bags):
-        for counts in bag:
-            ids = [index[f] for f in counts if f in index]
-            feature += ids
-            sentence += [len(document)] * len(ids)
+    feature, sentence, document = array("i"), array("i"), array("i")
+    for d, text in enumerate(texts):
+        for part in SENTENCE.findall(text or "") or [""]:
+            ids = {index[f] for w in WORD.findall(part.lower()) for f in features(w) if f in index}
+            feature.extend(ids)
+            sentence.extend([len(document)] * len(ids))
             document.append(d)
     feature, sentence, document = (np.array(x, dtype=np.int64) for x in (feature, sentence, document))
 
@@ -140,7 +145,8 @@ def train(docs: DataFrame, labels: DataFrame, most_per_label: int = 4000) -> Tox
     rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", "toxic").toPandas()
     rows = rows.sort_values(["doc_id", "text"], na_position="first")
     scale = {k: counts[k] / min(counts[k], most_per_label) for k in counts}
-    return fit((t, k, scale[k]) for t, k in zip(rows["text"], rows["toxic"].astype(int)))
+    labels = rows["toxic"].astype(int).tolist()
+    return fit(rows["text"].tolist(), labels, [scale[k] for k in labels])
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
