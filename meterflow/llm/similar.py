@@ -38,6 +38,8 @@ SCHEME_RATIO = 1.4
 THIN = 3
 # Sets and set elements that one task compares at a time.
 BLOCK_SETS, BLOCK_ELEMENTS = 1000, 1_000_000
+# Different row hashes at most, which bounds what is broadcast to 16 MB.
+HASHES = 1 << 20
 
 
 class SizeAwareKeys:
@@ -241,7 +243,11 @@ def _group(numbered: DataFrame, n: int, percent: int) -> DataFrame:
     facing = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("facing")
     members = members.select("hub", "set", F.col("class_row").alias("row"), "own", facing)
     members = members.select("hub", F.least("own", "facing").alias("first"), F.greatest("own", "facing").alias("second"), "set", "row")
-    groups = members.join(numbered.select("row", "text"), "row").select("hub", "first", "second", "set", "text")
+    # Most documents are on no shared list. A table of row hashes, at most HASHES long, keeps their texts at home.
+    hashed = F.pmod(F.xxhash64("row"), F.lit(HASHES))
+    wanted = F.broadcast(members.select(hashed.alias("hashed")).distinct())
+    texts = numbered.select("row", "text").withColumn("hashed", hashed).join(wanted, "hashed", "left_semi").drop("hashed")
+    groups = members.join(texts, "row").select("hub", "first", "second", "set", "text")
     components = connected_components(_compare(groups, n, percent))
 
     reached = classes.join(components.withColumnRenamed("node", "set"), "set", "left")
