@@ -163,11 +163,14 @@ __all__ = [
 
 def curated_text(curated: DataFrame) -> DataFrame:
     """Curated rows in the delivery text layout: ``MM/dd/yy`` dates and ``HH:mm:ss`` times."""
+    # Cut from the zone-free text; formatting patterns would pass through the session's time zone.
+    shown = F.col("ts").cast("timestamp_ntz").cast("string")
+    part = lambda start, length: F.substring(shown, start, length)
     return curated.select(
         "source_file",
         F.col("account_id").alias("Account_ID"),
-        F.date_format("ts", "MM/dd/yy").alias("date"),
-        F.date_format("ts", "HH:mm:ss").alias("time"),
+        F.concat_ws("/", part(6, 2), part(9, 2), part(3, 2)).alias("date"),
+        part(12, 8).alias("time"),
         "kwh",
         "peak_kwh",
         "status",

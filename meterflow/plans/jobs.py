@@ -189,20 +189,21 @@ def curate_and_reconcile_job(
     written = curate_job(spark, raw_paths, curated_dir, audit_dir, holidays_path, run_ts=run_ts, sep=sep)
     raw = read_raw_readings(spark, raw_paths, sep=sep)
     new_rows = curate_raw(raw, load_holidays(spark, holidays_path))
-    monthly = combined_monthly_usage(inputs["curated"], new_rows)
+    monthly = combined_monthly_usage(inputs["curated"], raw, new_rows)
     written.update(
         report_job(spark, inputs, usage_out, sales_out, reconciliation_out, source_audit_out, run_ts, sep, monthly)
     )
     return written
 
 
-def combined_monthly_usage(history: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Monthly usage over curated history text lines together with newly curated rows."""
-    old = usage.curated_lines(history)
-    new = new_rows.select(
-        "account_id",
-        F.coalesce(F.date_format("ts", "yyMM"), F.lit("")).alias("Year_Month"),
-        "kwh",
-        (F.col("status") == "Y").alias("filled"),
+def combined_monthly_usage(history: DataFrame, raw: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Monthly usage over curated history text lines together with newly curated rows.
+
+    An observed line belongs to the month of its date as delivered, whatever
+    its time: a bad time or midnight as ``24:00:00`` does not move it.
+    """
+    observed = usage.curated_lines(raw.withColumn("status", F.lit("N")))
+    filled = new_rows.where("status = 'Y'").select(
+        "account_id", F.date_format("ts", "yyMM").alias("Year_Month"), "kwh", F.lit(True).alias("filled")
     )
-    return usage.monthly_sums(old.unionByName(new))
+    return usage.monthly_sums(usage.curated_lines(history).unionByName(observed).unionByName(filled))

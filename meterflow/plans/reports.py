@@ -197,6 +197,6 @@ def curate_and_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     from meterflow.plans.jobs import combined_monthly_usage
 
     t = MeterTables(spark, tables_dir)
-    monthly = combined_monthly_usage(t.curated, curate(t.parsed, t.holidays))
+    monthly = combined_monthly_usage(t.curated, t.raw, curate(t.parsed, t.holidays))
     report = usage.usage_report(_enriched(t), monthly)
     return usage.reconciliation_report(report, usage.reported_sales_report(t.sales))

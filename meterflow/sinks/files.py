@@ -39,12 +39,22 @@ def _rename_over(spark: SparkSession, src: str, dst: str) -> None:
     fc.rename(jvm.org.apache.hadoop.fs.Path(src), dst_path, overwrite)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table is a folder of part files rather than a single file."""
+    fs, p = _fs(spark, path)
+    return fs.getFileStatus(p).isDirectory()
+
+
 def _remove_own(spark: SparkSession, path: str) -> None:
     """Remove a staging folder created earlier in this same run."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
 
 
+# Blanks around a value are part of it: without them two accounts could become one.
+KEEP_BLANKS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_single_delimited(df: DataFrame, target: str, sep: str = "\t", header: bool = True) -> str:
     """Write ``df`` as one headed delimited file at ``target`` and return the path.
 
@@ -60,6 +70,7 @@ def write_single_delimited(df: DataFrame, target: str, sep: str = "\t", header:
         .option("header", header)
         .option("emptyValue", "")
         .option("nullValue", "")
+        .options(**KEEP_BLANKS)
         .csv(staging)
     )
     fs, staging_path = _fs(spark, staging)
@@ -87,6 +98,7 @@ def write_per_key(df: DataFrame, target_dir: str, key: str, fmt: str = "csv", se
     )
     if fmt == "csv":
         writer = writer.option("sep", sep).option("header", True).option("emptyValue", "").option("nullValue", "")
+        writer = writer.options(**KEEP_BLANKS)
     writer.format(fmt).save(target_dir)
     return target_dir
 

@@ -56,8 +56,7 @@ def read_raw_readings(
     """Raw interval files as lines: source_file, line_no, the raw columns, file_size.
 
     ``line_no`` counts from the header line (line 1). The energy column is
-    ``kwh`` if the header names it, else the first column whose name contains
-    ``measure_token``; a file with no such column fails the job when read.
+    named ``measure_token``; a file without it fails the job when read.
     Empty fields and blank lines become nulls.
     """
     reader = spark.read
@@ -106,8 +105,6 @@ def split_raw_files(files: DataFrame, sep: str = "\t", measure_token: str = "kwh
     header = F.split(F.col("_header_line"), sep, -1)
     fields = F.split(F.col("_text"), sep, -1)
     measure_pos = F.array_position(header, F.lit(measure_token))
-    first_like = F.array_position(F.transform(header, lambda h: F.instr(h, measure_token) > 0), F.lit(True))
-    measure_pos = F.when(measure_pos > 0, measure_pos).otherwise(first_like)
     measure = F.when(
         measure_pos > 0, F.try_element_at(fields, measure_pos.cast("int"))
     ).otherwise(F.raise_error(F.concat(F.lit(f"no {measure_token} column in "), F.col("source_file"))))

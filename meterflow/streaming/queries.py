@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from meterflow.operators.impute import CURATED_COLUMNS
 from meterflow.plans.catalog import MeterTables
 from meterflow.session import scratch_dir
-from meterflow.sinks import read_version
-from meterflow.sources.tables import read_table
+from meterflow.sinks import is_folder, read_version
+from meterflow.sources.tables import read_table, table_path
 from meterflow.streaming.jobs import curate_stream, gap_alert_stream, line_stream, monthly_usage_stream
 
 
 def _lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    schema = read_table(spark, tables_dir, name).schema
+    schema, path = read_table(spark, tables_dir, name).schema, table_path(tables_dir, name)
+    if is_folder(spark, path):
+        # Lines of one source file may lie in several part files, so all that are there make one batch.
+        return line_stream(spark, path, schema, "*.parquet", max_files_per_trigger=1_000_000)
     return line_stream(spark, tables_dir, schema, f"{name}.parquet")
 
 
@@ -58,7 +61,5 @@ def stream_monthly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     query.awaitTermination()
     table = read_version(spark, f"{work}/sums")
     if table is None:
-        from meterflow.operators.usage import monthly_usage
-
-        return monthly_usage(read_table(spark, tables_dir, "curated_readings")).limit(0)
+        raise RuntimeError(f"no curated lines arrived from {tables_dir}")
     return table
