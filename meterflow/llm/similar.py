@@ -3,14 +3,16 @@
 The Jaccard threshold fixes how many elements two sets of given sizes must
 share. Small sets are joined by enumerating subsets of that fixed size: two
 sets are linked exactly if they have such a subset in common. Large sets have
-too many subsets; they are entered into inverted lists, and the members of
-each list are compared. The boundary between the two is the size up to which
-subsets cost less than list entries.
-
-A list belongs to a segment of the hash range together with the elements a set
-has in it. Two linked sets differ in at most d elements, so of more than d
-segments at least one is equal in both. Lists by segment stay short where
-lists by single element would hold every document with a common phrase.
+too many subsets; they are entered into the inverted lists of their elements,
+and the members of each list are compared. The boundary between the two is the
+size up to which subsets cost less than list entries.
+
+Linked sets lack so few of each other's elements that, in any one order of all
+elements, they share one among the first fifth or so of each. The order used
+puts rare elements first, so a set is entered under what is its own and phrases
+that many documents repeat are seldom listed. How common elements are is
+counted over all documents in a table of fixed size. The counts only set the
+order: two elements that share a counter make lists longer, never lose a link.
 """
 
 from __future__ import annotations
@@ -30,12 +32,10 @@ from meterflow.llm.rows import number_rows
 from meterflow.llm.words import hash_words, mix, run_hashes, split_words
 from meterflow.session import scratch_dir
 
-# Work of one list entry, in subsets: lists of short sets are shared by chance, and their members are compared.
+# Work of one list entry, in subsets: lists are shared by sets that are not alike, and their members are compared.
 ENTRY_COST = 4
-# Sets of one scheme of segments differ in size by at most this factor.
-SCHEME_RATIO = 1.4
-# A segment with fewer elements says little, and is listed only for sets that have many such segments.
-THIN = 3
+# Counters of how common elements are. A phrase that a fixed share of all documents repeats stands out at any size.
+COUNTERS = 1 << 18
 # Sets and set elements that one task compares at a time.
 BLOCK_SETS, BLOCK_ELEMENTS = 1000, 1_000_000
 # Different row hashes at most, which bounds what is broadcast to 16 MB.
@@ -50,7 +50,6 @@ class SizeAwareKeys:
         self.boundary = 1
         while self._subsets(self.boundary + 1) <= ENTRY_COST * self._entries(self.boundary + 1):
             self.boundary += 1
-        self.bounds = [self.boundary + 1]
 
     def shared(self, n: int, m: int) -> int:
         """Elements that linked sets of ``n`` and ``m`` elements have in common at least."""
@@ -65,22 +64,12 @@ class SizeAwareKeys:
     def _subsets(self, n: int) -> int:
         return sum(math.comb(n, n - self.shared(*pair)) for pair in self._sizes(n, n))
 
-    def _segments(self, largest: int) -> tuple[int, int]:
-        """Segments of a scheme whose smaller sets have up to ``largest`` elements, and how many may be thin."""
-        differ = (largest + 100 * largest // self.percent) * (100 - self.percent) // (100 + self.percent)
-        spare = 2 + differ // 8
-        return differ + 1 + spare, spare
-
     def _entries(self, n: int) -> int:
-        return self._segments(n)[0]
-
-    def _scheme(self, n: int) -> int:
-        while self.bounds[-1] <= n:
-            self.bounds.append(math.ceil(self.bounds[-1] * SCHEME_RATIO))
-        return int(np.searchsorted(self.bounds, n, side="right")) - 1
+        """Elements of a set of ``n`` of which a linked set has at least one, whichever they are."""
+        return n - -(-self.percent * n // 100) + 1
 
-    def keys(self, elements: np.ndarray) -> np.ndarray:
-        """The keys of a set of hashed elements in ascending order."""
+    def keys(self, elements: np.ndarray, common: np.ndarray) -> np.ndarray:
+        """The keys of a set of hashed elements in ascending order; ``common`` has the counters of elements."""
         n, values = len(elements), mix(elements)
         found = []
         total = values.sum(dtype=np.uint64)
@@ -96,19 +85,16 @@ class SizeAwareKeys:
                 subsets = total - values[places].sum(axis=1, dtype=np.uint64)
             found.append(mix(subsets + mix(np.array([tag]))))
         if n > self.boundary:
-            sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(values, dtype=np.uint64)])
-            least = max(self.boundary + 1, -(-self.percent * n // 100))
-            for scheme in range(self._scheme(least), self._scheme(n) + 1):
-                self._scheme(self.bounds[scheme])
-                count, spare = self._segments(self.bounds[scheme + 1] - 1)
-                edges = np.searchsorted(elements >> np.uint64(32), np.arange(count + 1) * 2**32 // count)
-                thin = np.diff(edges) < THIN
-                tags = np.arange(count, dtype=np.uint64) + np.uint64((scheme + 1) << 40)
-                segments = mix(sums[edges[1:]] - sums[edges[:-1]] + mix(tags))
-                found.append(segments if thin.sum() > spare else segments[~thin])
+            rare_first = np.argsort(common[counter(elements)], kind="stable")
+            found.append(mix(values[rare_first[: self._entries(n)]]))
         return np.concatenate(found)
 
 
+def counter(elements: np.ndarray) -> np.ndarray:
+    """The place of each hashed element in the table of counters."""
+    return (elements % np.uint64(COUNTERS)).astype(np.int64)
+
+
 def ngrams(text: str | None, n: int) -> np.ndarray:
     """Hashes of the distinct ``n``-word runs of a text, A-Z folded, in ascending order.
 
@@ -140,8 +126,32 @@ def _read_sets(texts: DataFrame, n: int) -> DataFrame:
     return texts.mapInArrow(run, "row long, size long, set long")
 
 
+def _count_elements(texts: DataFrame, n: int) -> np.ndarray:
+    """How many sets have an element of each counter, over all documents; copies that one task reads count once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, seen = np.zeros(COUNTERS, dtype=np.int64), set()
+        for batch in batches:
+            for text in batch.column(0):
+                elements = ngrams(text.as_py(), n)
+                own = set_id(elements) if len(elements) else None
+                if own is not None and own not in seen:
+                    seen.add(own)
+                    np.add.at(counts, counter(elements), 1)
+        places = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(counts[places])], names=["place", "count"])
+
+    sums = texts.select("text").mapInArrow(run, "place long, count long").groupBy("place").agg(F.sum("count").alias("count"))
+    # One number for each counter, so what comes to the driver has a fixed size.
+    found = sums.toArrow()
+    common = np.zeros(COUNTERS, dtype=np.int64)
+    common[found["place"].to_numpy()] = found["count"].to_numpy()
+    return common
+
+
 def _read_keys(texts: DataFrame, n: int, percent: int) -> DataFrame:
     """The keys of every set: key, set. A task gives each distinct set once, however many copies it has."""
+    common = _count_elements(texts, n)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         method, seen = SizeAwareKeys(percent), set()
@@ -154,7 +164,7 @@ def _read_keys(texts: DataFrame, n: int, percent: int) -> DataFrame:
                     if own is None or own in seen:
                         continue
                     seen.add(own)
-                    keys.append(method.keys(elements).view(np.int64))
+                    keys.append(method.keys(elements, common).view(np.int64))
                     ids.append(np.full(len(keys[-1]), own))
                 if keys:
                     yield pa.RecordBatch.from_arrays([np.concatenate(keys), np.concatenate(ids)], names=["key", "set"])
