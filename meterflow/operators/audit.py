@@ -13,12 +13,13 @@ def file_audit(raw: DataFrame, time_text: str, prefix: str = "curated_", sizes:
     """One row per raw file: source, destination, size, lines before filling, run time.
 
     ``raw`` holds every line of the files (embedded headers and invalid lines
-    included). ``sizes`` may supply ``source_file, file_size`` in bytes; without
-    it the size is left null.
+    included). ``sizes`` may supply ``source_file, file_size`` in bytes for all
+    files; one without lines, such as a lone header, then counts 0. Without it
+    the size is left null.
     """
     counts = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("Row_Count"))
     if sizes is not None:
-        counts = counts.join(sizes.select("source_file", "file_size").distinct(), "source_file", "left")
+        counts = sizes.select("source_file", "file_size").distinct().join(counts, "source_file", "left")
         size = F.col("file_size").cast("string")
     else:
         size = F.lit(None).cast("string")
@@ -26,7 +27,7 @@ def file_audit(raw: DataFrame, time_text: str, prefix: str = "curated_", sizes:
         F.col("source_file").alias("Source"),
         F.concat(F.lit(prefix), F.col("source_file")).alias("Destination"),
         size.alias("File_Size"),
-        F.col("Row_Count").cast("bigint").alias("Row_Count"),
+        F.coalesce("Row_Count", F.lit(0)).cast("bigint").alias("Row_Count"),
         F.lit(time_text).alias("Time"),
     )
 
@@ -40,6 +41,12 @@ def _audit_rows(audits: DataFrame) -> DataFrame:
     return audits.where(~F.coalesce(F.col("Source") == "Source", F.lit(False)))
 
 
+def has_output():
+    """Whether an audit row names an output and counts at least one line."""
+    count = F.col("Row_Count")
+    return (F.trim("Destination") != "") & count.rlike(r"^[0-9]+\z") & ~count.rlike(r"^0+\z")
+
+
 def audit_reruns(audits: DataFrame) -> DataFrame:
     """Sources processed in two or more distinct audit files."""
     return (

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.text import format_audit_time
-from meterflow.operators import audit, enrich, impute, usage
-from meterflow.operators.readings import drop_header_lines, parse_readings
+from meterflow.operators import audit, enrich, history, impute, usage
+from meterflow.operators.readings import drop_header_lines, invalid_readings, parse_readings
 from meterflow.session import scratch_dir
-from meterflow.sinks import write_per_key, write_single_delimited
-from meterflow.sources.calendar import holiday_dates, rule_holidays
-from meterflow.sources.delimited import read_raw_readings, scan_delimited
+from meterflow.sinks import publish_version, read_version, write_per_key, write_single_delimited
+from meterflow.sources.calendar import holiday_dates, rule_holidays_for_years
+from meterflow.sources.delimited import read_raw_files, read_raw_readings, scan_delimited, split_raw_files
 
 CUSTOMER_COLUMNS = ["account_id", "service_address", "naics", "utility", "rate_class"]
 NAICS_COLUMNS = ["naics", "naics_description", "major_sector", "naics_category", "naics_ab1"]
@@ -43,10 +43,13 @@ def read_input(spark: SparkSession, path, columns: list[str], sep: str = "\t") -
     return scan_delimited(spark, paths, columns, sep)
 
 
-def load_holidays(spark: SparkSession, path: str | None, years: tuple[int, int] = (2010, 2030)) -> DataFrame:
-    """Holiday dates from a holiday table, or generated by the yearly rules when none is given."""
+def load_holidays(spark: SparkSession, path: str | None, parsed: DataFrame) -> DataFrame:
+    """Holiday dates from a holiday table, or by the yearly rules for the years of ``parsed`` readings."""
     if path is None:
-        return rule_holidays(spark, *years)
+        # Donors of early January lie in the year before, and a New Year's Day on a Saturday moves to the year before.
+        years = parsed.agg(F.min(F.year("ts")).alias("first"), F.max(F.year("ts")).alias("last"))
+        years = years.select(F.explode(F.sequence(F.col("first") - 1, F.col("last") + 1)).alias("year"))
+        return rule_holidays_for_years(years)
     return holiday_dates(read_input(spark, path, HOLIDAY_COLUMNS, sep=","))
 
 
@@ -69,12 +72,11 @@ def curate_job(
     ``audit_dir``.
     """
     run_ts = run_ts or _now()
-    raw = read_raw_readings(spark, raw_paths, sep=sep)
-    curated = curate_raw(raw, load_holidays(spark, holidays_path))
+    files = read_raw_files(spark, raw_paths)
+    raw = split_raw_files(files, sep)
+    curated = curate_raw(raw, load_holidays(spark, holidays_path, parse_readings(raw)))
     write_per_key(impute.curated_text(curated), curated_dir, "source_file", sep=sep)
-    audit_rows = audit.file_audit(
-        raw, format_audit_time(run_ts, "short"), prefix, sizes=raw.select("source_file", "file_size")
-    )
+    audit_rows = audit.file_audit(raw, format_audit_time(run_ts, "short"), prefix, sizes=files)
     epoch_ms = int(run_ts.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
     audit_path = write_single_delimited(audit_rows, f"{audit_dir.rstrip('/')}/metadata_{epoch_ms}.csv", sep=sep)
     return {"curated": curated_dir, "audit": audit_path}
@@ -85,6 +87,37 @@ def curate_raw(raw: DataFrame, holidays: DataFrame, keys=("source_file", "accoun
     return impute.curate(parse_readings(raw), holidays, keys)
 
 
+def quarantine_job(spark: SparkSession, raw_paths, quarantine_dir: str, sep: str = "\t") -> str:
+    """Write the unusable lines of raw files, with the reason, to a Parquet table keyed by source file."""
+    bad = invalid_readings(read_raw_readings(spark, raw_paths, sep=sep))
+    return write_per_key(bad, quarantine_dir, "source_file", fmt="parquet")
+
+
+def curate_by_account_job(spark: SparkSession, raw_paths, curated_dir: str, holidays_path: str | None = None, sep: str = "\t") -> str:
+    """Curate raw files with one series per account, and write Parquet per account and month.
+
+    The folders are named by ``account`` and ``month``; the rows keep their
+    account_id as text. A rerun replaces the account-months that it holds.
+    """
+    parsed = parse_readings(read_raw_readings(spark, raw_paths, sep=sep))
+    curated = impute.curate(parsed, load_holidays(spark, holidays_path, parsed), keys=("account_id",))
+    keyed = curated.withColumn("account", F.col("account_id")).withColumn("month", F.date_format("ts", "yyyy-MM"))
+    return write_per_key(keyed, curated_dir, ["account", "month"], fmt="parquet")
+
+
+def merge_history_job(spark: SparkSession, new_rows: DataFrame, history_root: str) -> DataFrame:
+    """Upsert curated rows into the history stored at ``history_root`` as one commit, and return the history.
+
+    Merging the same rows again changes nothing; a run that fails leaves the
+    earlier history in place.
+    """
+    store = read_version(spark, history_root)
+    # The store has one row per account and time, so line numbers no longer decide anything there.
+    store = new_rows.limit(0) if store is None else store.withColumn("line_no", F.lit(None).cast("bigint"))
+    publish_version(history.merge_history(store, new_rows), history_root)
+    return read_version(spark, history_root)
+
+
 def report_inputs(
     spark: SparkSession,
     customers_path,
@@ -188,7 +221,7 @@ def curate_and_reconcile_job(
     run_ts = run_ts or _now()
     written = curate_job(spark, raw_paths, curated_dir, audit_dir, holidays_path, run_ts=run_ts, sep=sep)
     raw = read_raw_readings(spark, raw_paths, sep=sep)
-    new_rows = curate_raw(raw, load_holidays(spark, holidays_path))
+    new_rows = curate_raw(raw, load_holidays(spark, holidays_path, parse_readings(raw)))
     monthly = combined_monthly_usage(inputs["curated"], raw, new_rows)
     written.update(
         report_job(spark, inputs, usage_out, sales_out, reconciliation_out, source_audit_out, run_ts, sep, monthly)
@@ -197,7 +230,17 @@ def curate_and_reconcile_job(
 
 
 def combined_monthly_usage(history: DataFrame, raw: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Monthly usage over curated history text lines together with newly curated rows.
+    """Monthly usage over curated history text lines together with newly curated rows."""
+    return usage.monthly_sums(usage.curated_lines(history).unionByName(_new_lines(raw, new_rows)))
+
+
+def monthly_usage_of_new_rows(raw: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Monthly usage of newly curated rows alone; ``raw`` has the lines that they come from."""
+    return usage.monthly_sums(_new_lines(raw, new_rows))
+
+
+def _new_lines(raw: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Newly curated rows typed for the reports.
 
     An observed line belongs to the month of its date as delivered, whatever
     its time: a bad time or midnight as ``24:00:00`` does not move it.
@@ -206,4 +249,4 @@ def combined_monthly_usage(history: DataFrame, raw: DataFrame, new_rows: DataFra
     filled = new_rows.where("status = 'Y'").select(
         "account_id", F.date_format("ts", "yyMM").alias("Year_Month"), "kwh", F.lit(True).alias("filled")
     )
-    return usage.monthly_sums(usage.curated_lines(history).unionByName(observed).unionByName(filled))
+    return observed.unionByName(filled)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.operators import calendar as cal
-from meterflow.operators import enrich, usage
+from meterflow.operators import enrich, surplus, usage
 from meterflow.plans.catalog import MeterTables
 
 
@@ -200,3 +200,14 @@ def curate_and_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     monthly = combined_monthly_usage(t.curated, t.raw, curate(t.parsed, t.holidays))
     report = usage.usage_report(_enriched(t), monthly)
     return usage.reconciliation_report(report, usage.reported_sales_report(t.sales))
+
+
+def overstated_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far repeated lines and rerun copies inflate each account's published monthly usage."""
+    return surplus.overstated_usage(MeterTables(spark, tables_dir).curated)
+
+
+def area_peak_by_sector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each service area's hour of highest load per month, and the sectors behind it."""
+    t = MeterTables(spark, tables_dir)
+    return surplus.area_peak_by_sector(t.curated, _enriched(t))

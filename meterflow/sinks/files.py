@@ -82,19 +82,20 @@ def write_single_delimited(df: DataFrame, target: str, sep: str = "\t", header:
     return target
 
 
-def write_per_key(df: DataFrame, target_dir: str, key: str, fmt: str = "csv", sep: str = "\t") -> str:
-    """Write one output per value of ``key`` under ``target_dir``, replacing only those keys.
+def write_per_key(df: DataFrame, target_dir: str, key: str | list[str], fmt: str = "csv", sep: str = "\t") -> str:
+    """Write one output per value of ``key`` (one column or several) under ``target_dir``, replacing only those keys.
 
     Uses Spark's dynamic partition overwrite: outputs of keys absent from
     ``df`` are untouched, and each key's new files replace its old ones only
     when the job commits. Rows are clustered by key first so every key gets
     exactly one file.
     """
+    keys = [key] if isinstance(key, str) else key
     writer = (
-        df.repartition(key)
+        df.repartition(*keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(key)
+        .partitionBy(*keys)
     )
     if fmt == "csv":
         writer = writer.option("sep", sep).option("header", True).option("emptyValue", "").option("nullValue", "")

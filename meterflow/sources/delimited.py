@@ -59,15 +59,19 @@ def read_raw_readings(
     named ``measure_token``; a file without it fails the job when read.
     Empty fields and blank lines become nulls.
     """
+    return split_raw_files(read_raw_files(spark, paths, recursive), sep, measure_token)
+
+
+def read_raw_files(spark: SparkSession, paths, recursive: bool = False) -> DataFrame:
+    """Raw interval files read whole: source_file, file_size, value."""
     reader = spark.read
     if recursive:
         reader = reader.option("recursiveFileLookup", True)
-    files = reader.text(_as_list(paths), wholetext=True).select(
+    return reader.text(_as_list(paths), wholetext=True).select(
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("value"),
     )
-    return split_raw_files(files, sep, measure_token)
 
 
 def raw_file_stream(spark: SparkSession, landing_dir: str, glob: str = "*", max_files_per_trigger: int = 1) -> DataFrame:
