@@ -3,16 +3,22 @@
 The Jaccard threshold fixes how many elements two sets of given sizes must
 share. Small sets are joined by enumerating subsets of that fixed size: two
 sets are linked exactly if they have such a subset in common. Large sets have
-too many subsets; they are entered into the inverted lists of their elements,
-and the members of each list are compared. The boundary between the two is the
-size up to which subsets cost less than list entries.
-
-Linked sets lack so few of each other's elements that, in any one order of all
-elements, they share one among the first fifth or so of each. The order used
-puts rare elements first, so a set is entered under what is its own and phrases
-that many documents repeat are seldom listed. How common elements are is
-counted over all documents in a table of fixed size. The counts only set the
-order: two elements that share a counter make lists longer, never lose a link.
+too many subsets; they are entered into inverted lists, and the members of
+each list are compared. The boundary between the two is the size up to which
+subsets cost less than list entries.
+
+What a list is kept for depends on the threshold. Either way two linked sets
+share a list.
+
+* High thresholds: a segment of the hash range together with the elements a set
+  has in it. Linked sets differ in at most d elements, so of more than d
+  segments at least one is equal in both. The fewer elements may differ, the
+  more of them a segment holds, and the rarer it is equal by chance.
+* Lower thresholds: a single element. Linked sets share one among the first few
+  of each, in any one order of all elements. The order used puts rare elements
+  first, so phrases that many documents repeat are seldom listed. How common
+  elements are is counted over all documents in a table of fixed size. Two
+  elements that share a counter make lists longer, never lose a link.
 """
 
 from __future__ import annotations
@@ -34,6 +40,12 @@ from meterflow.session import scratch_dir
 
 # Work of one list entry, in subsets: lists are shared by sets that are not alike, and their members are compared.
 ENTRY_COST = 4
+# Sets of one scheme of segments differ in size by at most this factor.
+SCHEME_RATIO = 1.4
+# A segment with fewer elements says little, and is listed only for sets that have many such segments.
+THIN = 3
+# From this threshold on, segments hold five elements or more on average, and lists are kept for segments.
+SEGMENT_PERCENT = 86
 # Counters of how common elements are. A phrase that a fixed share of all documents repeats stands out at any size.
 COUNTERS = 1 << 18
 # Sets and set elements that one task compares at a time.
@@ -47,9 +59,11 @@ class SizeAwareKeys:
 
     def __init__(self, percent: int):
         self.percent = percent
+        self.by_segment = percent >= SEGMENT_PERCENT
         self.boundary = 1
         while self._subsets(self.boundary + 1) <= ENTRY_COST * self._entries(self.boundary + 1):
             self.boundary += 1
+        self.bounds = [self.boundary + 1]
 
     def shared(self, n: int, m: int) -> int:
         """Elements that linked sets of ``n`` and ``m`` elements have in common at least."""
@@ -64,12 +78,26 @@ class SizeAwareKeys:
     def _subsets(self, n: int) -> int:
         return sum(math.comb(n, n - self.shared(*pair)) for pair in self._sizes(n, n))
 
+    def _segments(self, largest: int) -> tuple[int, int]:
+        """Segments of a scheme whose smaller sets have up to ``largest`` elements, and how many may be thin."""
+        differ = (largest + 100 * largest // self.percent) * (100 - self.percent) // (100 + self.percent)
+        spare = 2 + differ // 8
+        return differ + 1 + spare, spare
+
+    def _scheme(self, n: int) -> int:
+        while self.bounds[-1] <= n:
+            self.bounds.append(math.ceil(self.bounds[-1] * SCHEME_RATIO))
+        return int(np.searchsorted(self.bounds, n, side="right")) - 1
+
     def _entries(self, n: int) -> int:
-        """Elements of a set of ``n`` of which a linked set has at least one, whichever they are."""
+        """Lists that a set of ``n`` elements is entered into."""
+        if self.by_segment:
+            return self._segments(n)[0]
+        # A linked set has at least one of so many elements, whichever they are.
         return n - -(-self.percent * n // 100) + 1
 
-    def keys(self, elements: np.ndarray, common: np.ndarray) -> np.ndarray:
-        """The keys of a set of hashed elements in ascending order; ``common`` has the counters of elements."""
+    def keys(self, elements: np.ndarray, common: np.ndarray | None) -> np.ndarray:
+        """The keys of a set of hashed elements in ascending order; ``common`` has the counters, unused with segments."""
         n, values = len(elements), mix(elements)
         found = []
         total = values.sum(dtype=np.uint64)
@@ -84,7 +112,18 @@ class SizeAwareKeys:
                 places = np.array(list(combinations(range(n), left_out)))
                 subsets = total - values[places].sum(axis=1, dtype=np.uint64)
             found.append(mix(subsets + mix(np.array([tag]))))
-        if n > self.boundary:
+        if n > self.boundary and self.by_segment:
+            sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(values, dtype=np.uint64)])
+            least = max(self.boundary + 1, -(-self.percent * n // 100))
+            for scheme in range(self._scheme(least), self._scheme(n) + 1):
+                self._scheme(self.bounds[scheme])
+                count, spare = self._segments(self.bounds[scheme + 1] - 1)
+                edges = np.searchsorted(elements >> np.uint64(32), np.arange(count + 1) * 2**32 // count)
+                thin = np.diff(edges) < THIN
+                tags = np.arange(count, dtype=np.uint64) + np.uint64((scheme + 1) << 40)
+                segments = mix(sums[edges[1:]] - sums[edges[:-1]] + mix(tags))
+                found.append(segments if thin.sum() > spare else segments[~thin])
+        elif n > self.boundary:
             rare_first = np.argsort(common[counter(elements)], kind="stable")
             found.append(mix(values[rare_first[: self._entries(n)]]))
         return np.concatenate(found)
@@ -151,7 +190,7 @@ def _count_elements(texts: DataFrame, n: int) -> np.ndarray:
 
 def _read_keys(texts: DataFrame, n: int, percent: int) -> DataFrame:
     """The keys of every set: key, set. A task gives each distinct set once, however many copies it has."""
-    common = _count_elements(texts, n)
+    common = None if SizeAwareKeys(percent).by_segment else _count_elements(texts, n)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         method, seen = SizeAwareKeys(percent), set()
