@@ -189,14 +189,14 @@ def _count_elements(texts: DataFrame, n: int) -> np.ndarray:
 
 
 def _read_keys(texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """The keys of every set: key, set. A task gives each distinct set once, however many copies it has."""
+    """The keys of every set: key, set, size. A task gives each distinct set once, however many copies it has."""
     common = None if SizeAwareKeys(percent).by_segment else _count_elements(texts, n)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         method, seen = SizeAwareKeys(percent), set()
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
-                ids, keys = [], []
+                ids, sizes, keys = [], [], []
                 for text in whole.slice(at, 1000).column(1):
                     elements = ngrams(text.as_py(), n)
                     own = set_id(elements) if len(elements) else None
@@ -205,10 +205,23 @@ def _read_keys(texts: DataFrame, n: int, percent: int) -> DataFrame:
                     seen.add(own)
                     keys.append(method.keys(elements, common).view(np.int64))
                     ids.append(np.full(len(keys[-1]), own))
+                    sizes.append(np.full(len(keys[-1]), len(elements), dtype=np.int32))
                 if keys:
-                    yield pa.RecordBatch.from_arrays([np.concatenate(keys), np.concatenate(ids)], names=["key", "set"])
+                    columns = [np.concatenate(keys), np.concatenate(ids), np.concatenate(sizes)]
+                    yield pa.RecordBatch.from_arrays(columns, names=["key", "set", "size"])
 
-    return texts.mapInArrow(run, "key long, set long")
+    return texts.mapInArrow(run, "key long, set long, size int")
+
+
+def _cut_lists(entries: DataFrame, percent: int) -> DataFrame:
+    """Sets that share a key and can be linked by their sizes, under the smallest of them: hub, set."""
+    by_size = W.partitionBy("key").orderBy("size")
+    apart = F.col("size") * F.lit(percent).cast("long") > 100 * F.lag("size").over(by_size)
+    parts = entries.withColumn("apart", F.coalesce(apart.cast("int"), F.lit(0)))
+    parts = parts.withColumn("part", F.sum("apart").over(by_size.rowsBetween(W.unboundedPreceding, 0)))
+    together = W.partitionBy("key", "part")
+    members = parts.select("set", F.min("set").over(together).alias("hub"), F.max("set").over(together).alias("last"))
+    return members.where("hub < last").select("hub", "set").distinct()
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -276,11 +289,7 @@ def _group(numbered: DataFrame, n: int, percent: int) -> DataFrame:
     classes = sets.where("set IS NOT NULL").groupBy("set").agg(F.min("row").alias("class_row"), F.max("size").alias("size"))
 
     # Sets that share a key go by the smallest set on its list; most lists of one cluster agree in it.
-    on_list = W.partitionBy("key")
-    members = _read_keys(numbered.select("row", "text"), n, percent).select(
-        "set", F.min("set").over(on_list).alias("hub"), F.max("set").over(on_list).alias("last")
-    )
-    members = members.where("hub < last").select("hub", "set").distinct()
+    members = _cut_lists(_read_keys(numbered.select("row", "text"), n, percent), percent)
     path = f"{scratch_dir(spark, 'similar')}/members"
     members.join(classes, "set").write.parquet(path)
     members = spark.read.parquet(path)
