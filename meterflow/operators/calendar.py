@@ -25,16 +25,16 @@ def _is_weekend(d) -> F.Column:
     return F.weekday(d) >= 5
 
 
-def day_types(dates: DataFrame, holidays: DataFrame) -> DataFrame:
-    """``date, day_type`` for each row of ``dates`` (column ``date``); holidays win over weekends."""
+def with_day_type(rows: DataFrame, holidays: DataFrame) -> DataFrame:
+    """``rows`` (with a column ``date``) and their ``day_type``; holidays win over weekends."""
     hol = holidays.select("date", F.lit(True).alias("_hol")).distinct()
-    return dates.select("date").distinct().join(hol, "date", "left").select(
-        "date",
-        F.when(F.col("_hol"), F.lit(HOLIDAY))
-        .when(_is_weekend(F.col("date")), F.lit(WEEKEND))
-        .otherwise(F.lit(WORKDAY))
-        .alias("day_type"),
-    )
+    day_type = F.when(F.col("_hol"), F.lit(HOLIDAY)).when(_is_weekend(F.col("date")), F.lit(WEEKEND)).otherwise(F.lit(WORKDAY))
+    return rows.join(hol, "date", "left").withColumn("day_type", day_type).drop("_hol")
+
+
+def day_types(dates: DataFrame, holidays: DataFrame) -> DataFrame:
+    """``date, day_type`` for each distinct date of ``dates`` (column ``date``)."""
+    return with_day_type(dates.select("date").distinct(), holidays)
 
 
 def date_span(dates: DataFrame) -> DataFrame:

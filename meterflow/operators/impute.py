@@ -59,10 +59,9 @@ def donor_values(valid: DataFrame, keys=SERIES_KEYS, points: DataFrame | None =
 
 
 def fill_from_donors(slot_donors: DataFrame, values: DataFrame, keys=SERIES_KEYS) -> DataFrame:
-    """``keys..., ts, kwh, n_donors`` from slot donor times and per-time donor values."""
+    """``keys..., ts, kwh, n_donors`` from per-time donor values and the slots' donor times, each given once."""
     keys = list(keys)
-    distinct_times = slot_donors.select(*keys, "ts", "donor_ts").distinct()
-    matched = distinct_times.join(values, [*keys, "donor_ts"], "left")
+    matched = slot_donors.select(*keys, "ts", "donor_ts").join(values, [*keys, "donor_ts"], "left")
     return matched.groupBy(*keys, "ts").agg(
         F.avg("value").alias("kwh"), F.count("value").cast("int").alias("n_donors")
     )
@@ -74,7 +73,9 @@ def filled_slots(valid: DataFrame, holidays: DataFrame, keys=SERIES_KEYS, n: int
     points = series_points(valid, keys)
     slots = slots_in_gaps(gaps_from_times(points.select(*keys, "ts"), keys), keys)
     values = donor_values(valid, keys, points)
-    return fill_from_donors(slot_donor_times(slots, holidays, keys, n), values, keys)
+    # Two ranks of a holiday can name one date, which counts once; this table has a few rows per date.
+    donors = donor_dates(_slot_dates(slots), holidays, n).dropDuplicates(["date", "donor_date"])
+    return fill_from_donors(slot_donor_times(slots, holidays, keys, n, donors), values, keys)
 
 
 def donor_coverage(filled: DataFrame, n: int = 3) -> DataFrame:
@@ -131,14 +132,15 @@ def imputation_backtest(valid: DataFrame, holidays: DataFrame, keys=SERIES_KEYS,
     keys = list(keys)
     values = donor_values(valid, keys)
     actual = values.select(*keys, F.col("donor_ts").alias("ts"), F.col("value").alias("actual"))
-    donor_times = slot_donor_times(actual.select(*keys, "ts"), holidays, keys, n)
-    estimates = (
-        donor_times.join(values, [*keys, "donor_ts"])
+    # Equal donor dates are taken once, so a time has n rows only if it has n donors.
+    donors = donor_dates(_slot_dates(actual), holidays, n).dropDuplicates(["date", "donor_date"])
+    scored = (
+        slot_donor_times(actual, holidays, [*keys, "actual"], n, donors)
+        .join(values, [*keys, "donor_ts"])
         .groupBy(*keys, "ts")
-        .agg(F.avg("value").alias("estimate"), F.count_distinct("donor_ts").alias("n_found"), F.count("rank").alias("n_ranks"))
-        .where((F.col("n_found") == n) & (F.col("n_ranks") == n))
+        .agg(F.avg("value").alias("estimate"), F.count(F.lit(1)).alias("n_found"), F.first("actual").alias("actual"))
+        .where(F.col("n_found") == n)
     )
-    scored = estimates.join(actual, [*keys, "ts"])
     err = F.col("estimate") - F.col("actual")
     return scored.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_scored"), F.avg(F.abs(err)).alias("mae"), F.avg(err).alias("bias")

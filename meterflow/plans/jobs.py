@@ -22,7 +22,7 @@ from meterflow.sinks import publish_version, read_version, write_per_key, write_
 from meterflow.sources.calendar import holiday_dates, rule_holidays_for_years
 from meterflow.sources.delimited import read_raw_files, read_raw_readings, scan_delimited, split_raw_files
 
-CUSTOMER_COLUMNS = ["account_id", "service_address", "naics", "utility", "rate_class"]
+CUSTOMER_COLUMNS = ["account_id", "service_address", "naics"]
 NAICS_COLUMNS = ["naics", "naics_description", "major_sector", "naics_category", "naics_ab1"]
 ZIP_COLUMNS = ["zip", "county", "electric_utility_service_area"]
 COUNTY_COLUMNS = ["county_name", "fips_county", "state"]
@@ -35,12 +35,12 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
-def read_input(spark: SparkSession, path, columns: list[str], sep: str = "\t") -> DataFrame:
+def read_input(spark: SparkSession, path, columns: list[str], sep: str = "\t", optional: tuple[str, ...] = ()) -> DataFrame:
     """A Parquet table (path ending ``.parquet``) or headed delimited text with ``columns``."""
     paths = [path] if isinstance(path, str) else list(path)
     if all(p.rstrip("/").endswith(".parquet") for p in paths):
         return spark.read.parquet(*paths)
-    return scan_delimited(spark, paths, columns, sep)
+    return scan_delimited(spark, paths, columns, sep, optional)
 
 
 def load_holidays(spark: SparkSession, path: str | None, parsed: DataFrame) -> DataFrame:
@@ -59,7 +59,6 @@ def curate_job(
     curated_dir: str,
     audit_dir: str,
     holidays_path: str | None = None,
-    prefix: str = "curated_",
     run_ts: dt.datetime | None = None,
     sep: str = "\t",
 ) -> dict[str, str]:
@@ -71,12 +70,19 @@ def curate_job(
     run's audit rows are published as ``metadata_<epoch ms>.csv`` in
     ``audit_dir``.
     """
-    run_ts = run_ts or _now()
     files = read_raw_files(spark, raw_paths)
     raw = split_raw_files(files, sep)
     curated = curate_raw(raw, load_holidays(spark, holidays_path, parse_readings(raw)))
+    return _publish_curated(curated, raw, files, curated_dir, audit_dir, run_ts or _now(), sep)
+
+
+def _publish_curated(
+    curated: DataFrame, raw: DataFrame, files: DataFrame, curated_dir: str, audit_dir: str, run_ts: dt.datetime, sep: str
+) -> dict[str, str]:
+    """Write curated rows by source file, then the run's audit, which names each file's folder."""
     write_per_key(impute.curated_text(curated), curated_dir, "source_file", sep=sep)
-    audit_rows = audit.file_audit(raw, format_audit_time(run_ts, "short"), prefix, sizes=files)
+    folder = f"{curated_dir.rstrip('/')}/source_file="
+    audit_rows = audit.file_audit(raw, format_audit_time(run_ts, "short"), folder, sizes=files)
     epoch_ms = int(run_ts.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
     audit_path = write_single_delimited(audit_rows, f"{audit_dir.rstrip('/')}/metadata_{epoch_ms}.csv", sep=sep)
     return {"curated": curated_dir, "audit": audit_path}
@@ -131,14 +137,14 @@ def report_inputs(
     """Load the report job's inputs; each sales source gets its utility name."""
     sales = None
     for utility, path in sales_paths.items():
-        part = read_input(spark, path, SALES_COLUMNS, sep)
+        part = read_input(spark, path, SALES_COLUMNS, sep, optional=("utility",))
         if "utility" not in part.columns:
             part = part.withColumn("utility", F.lit(utility))
         part = part.select(*SALES_COLUMNS, "utility").withColumn("kwh", F.col("kwh").try_cast("double"))
         sales = part if sales is None else sales.unionByName(part)
     return {
         "customers": read_input(spark, customers_path, CUSTOMER_COLUMNS, sep),
-        "curated": read_input(spark, readings_path, CURATED_TEXT_COLUMNS, sep),
+        "curated": read_input(spark, readings_path, CURATED_TEXT_COLUMNS, sep, optional=("source_file",)),
         "sales": sales,
         "naics": read_input(spark, naics_path, NAICS_COLUMNS, sep),
         "zip_areas": read_input(spark, zip_path, ZIP_COLUMNS, sep),
@@ -209,7 +215,7 @@ def curate_and_reconcile_job(
     holidays_path: str | None,
     curated_dir: str,
     audit_dir: str,
-    inputs: dict[str, DataFrame],
+    sources: dict,
     usage_out: str,
     sales_out: str,
     reconciliation_out: str,
@@ -217,16 +223,27 @@ def curate_and_reconcile_job(
     run_ts: dt.datetime | None = None,
     sep: str = "\t",
 ) -> dict[str, str]:
-    """Curate new raw files, then report over the curated history plus the new rows."""
+    """Curate new raw files, then report over the curated history plus the new rows.
+
+    ``sources`` names the paths that :func:`report_inputs` takes. The history
+    may lie in ``curated_dir`` itself: it is read before anything is written
+    there, and a file curated again counts with its new rows only.
+    """
     run_ts = run_ts or _now()
-    written = curate_job(spark, raw_paths, curated_dir, audit_dir, holidays_path, run_ts=run_ts, sep=sep)
-    raw = read_raw_readings(spark, raw_paths, sep=sep)
-    new_rows = curate_raw(raw, load_holidays(spark, holidays_path, parse_readings(raw)))
-    monthly = combined_monthly_usage(inputs["curated"], raw, new_rows)
-    written.update(
-        report_job(spark, inputs, usage_out, sales_out, reconciliation_out, source_audit_out, run_ts, sep, monthly)
-    )
-    return written
+    files = read_raw_files(spark, raw_paths)
+    raw = split_raw_files(files, sep)
+    path = f"{scratch_dir(spark, 'curate')}/curated"
+    curate_raw(raw, load_holidays(spark, holidays_path, parse_readings(raw))).write.parquet(path)
+    curated = spark.read.parquet(path)
+
+    inputs = report_inputs(spark, **sources, sep=sep)
+    if "source_file" in inputs["curated"].columns:
+        inputs["curated"] = inputs["curated"].join(files.select("source_file"), "source_file", "left_anti")
+    monthly = combined_monthly_usage(inputs["curated"], raw, curated)
+    reports = report_job(spark, inputs, usage_out, sales_out, reconciliation_out, source_audit_out, run_ts, sep, monthly)
+    # The report's own audit keeps its name beside the curate run's.
+    reports["source_audit"] = reports.pop("audit")
+    return reports | _publish_curated(curated, raw, files, curated_dir, audit_dir, run_ts, sep)
 
 
 def combined_monthly_usage(history: DataFrame, raw: DataFrame, new_rows: DataFrame) -> DataFrame:

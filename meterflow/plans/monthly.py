@@ -81,7 +81,7 @@ def month_step(month_rows, holidays, state, start, first: bool, n: int, holiday_
         gaps = gaps.where(F.col("gap_end") >= F.lit(start).cast("timestamp_ntz"))
     slots = slots_in_gaps(gaps, KEYS)
     slot_dates = slots.select(F.to_date("ts").alias("date")).distinct()
-    donors = donor_dates(slot_dates, holidays, n, holiday_count)
+    donors = donor_dates(slot_dates, holidays, n, holiday_count).dropDuplicates(["date", "donor_date"])
     values = all_times.where(F.col("value").isNotNull()).select("account_id", F.col("ts").alias("donor_ts"), "value")
     filled = fill_from_donors(slot_donor_times(slots, holidays, KEYS, n, donors), values, KEYS)
     rows = observed_rows(month_rows).unionByName(filled_rows(filled, KEYS))

@@ -152,9 +152,8 @@ def load_profile_by_day_type(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("account_id", F.to_date("ts").alias("date"), F.date_format("ts", "HH:mm:ss").alias("time_of_day"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum("kwh").alias("s"))
     )
-    types = cal.day_types(daily.select("date").distinct(), t.holidays)
     return (
-        daily.join(types, "date")
+        cal.with_day_type(daily, t.holidays)
         .groupBy("account_id", "day_type", "time_of_day")
         .agg(F.sum("n").alias("n_lines"), (F.sum("s") / F.sum("n")).alias("mean_kwh"))
     )

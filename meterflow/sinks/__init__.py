@@ -10,11 +10,22 @@ folder is removed only by the run that created it.
 
 from meterflow.sinks.files import (
     current_version,
+    exists,
     is_folder,
     publish_version,
     read_version,
+    remove_own,
     write_per_key,
     write_single_delimited,
 )
 
-__all__ = ["current_version", "is_folder", "publish_version", "read_version", "write_per_key", "write_single_delimited"]
+__all__ = [
+    "current_version",
+    "exists",
+    "is_folder",
+    "publish_version",
+    "read_version",
+    "remove_own",
+    "write_per_key",
+    "write_single_delimited",
+]

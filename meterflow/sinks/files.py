@@ -45,8 +45,14 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(p).isDirectory()
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder created earlier in this same run."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder that the caller created earlier in this same run."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
 
@@ -78,7 +84,7 @@ def write_single_delimited(df: DataFrame, target: str, sep: str = "\t", header:
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
     _rename_over(spark, parts[0], target)
-    _remove_own(spark, staging)
+    remove_own(spark, staging)
     return target
 
 

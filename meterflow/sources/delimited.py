@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Columns of a raw interval file, in delivery order.
 RAW_READING_COLUMNS = ["Account_ID", "date", "time", "kwh", "peak_kwh"]
@@ -23,22 +22,16 @@ def _as_list(paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def scan_delimited(spark: SparkSession, paths, columns: list[str], sep: str = "\t") -> DataFrame:
-    """Read headed delimited text with a declared all-text schema.
+def scan_delimited(spark: SparkSession, paths, columns: list[str], sep: str = "\t", optional: tuple[str, ...] = ()) -> DataFrame:
+    """Columns of headed delimited text, found by name and read as text; blank fields read as null.
 
-    The header of every file is checked against ``columns`` so a file whose
-    columns are in another order fails instead of being misread. Blank fields
-    read as null.
+    Other columns are ignored and a missing one is an error. Of ``optional``
+    columns, those that exist are added. Files read together need one header:
+    a file whose columns are in another order fails instead of being misread.
     """
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("sep", sep)
-        .option("mode", "PERMISSIVE")
-        .option("enforceSchema", False)
-        .csv(_as_list(paths))
-    )
+    reader = spark.read.option("header", True).option("sep", sep).option("enforceSchema", False)
+    table = reader.csv(_as_list(paths))
+    return table.select(*columns, *(c for c in optional if c in table.columns))
 
 
 def _field(fields, header, name: str):
@@ -74,25 +67,6 @@ def read_raw_files(spark: SparkSession, paths, recursive: bool = False) -> DataF
     )
 
 
-def raw_file_stream(spark: SparkSession, landing_dir: str, glob: str = "*", max_files_per_trigger: int = 1) -> DataFrame:
-    """Whole raw files landing in ``landing_dir`` as a stream: source_file, file_size, value.
-
-    Files are read as whole binary objects so every line keeps its line
-    number; the stream picks up each new file once.
-    """
-    files = (
-        spark.readStream.format("binaryFile")
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .load(landing_dir)
-    )
-    return files.select(
-        F.substring_index("path", "/", -1).alias("source_file"),
-        F.col("length").alias("file_size"),
-        F.decode("content", "UTF-8").alias("value"),
-    )
-
-
 def split_raw_files(files: DataFrame, sep: str = "\t", measure_token: str = "kwh") -> DataFrame:
     """Whole-file rows (source_file, file_size, value) split into numbered, named raw lines."""
     files = files.select(

@@ -21,6 +21,18 @@ def read_landing_zone(spark: SparkSession, root: str) -> DataFrame:
     return files.select("path", F.decode("content", "UTF-8").alias("content"))
 
 
+def stream_landing_zone(spark: SparkSession, root: str, max_files_per_trigger: int = 100) -> DataFrame:
+    """The files of :func:`read_landing_zone` as a stream, each picked up once and whole."""
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .option("recursiveFileLookup", True)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .load(root)
+    )
+    return files.select("path", F.decode("content", "UTF-8").alias("content"))
+
+
 def raw_files(files: DataFrame, root: str, depth: int = 1) -> DataFrame:
     """The ``.csv`` files of ``files`` (path, content) with at most ``depth`` folders between root and file.
 

@@ -7,17 +7,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.functions.text import format_audit_time
 from meterflow.operators import audit, gaps, impute
 from meterflow.operators.readings import parse_readings
 from meterflow.operators.usage import curated_lines
-from meterflow.sinks import publish_version, read_version, write_per_key
+from meterflow.session import scratch_dir
+from meterflow.sinks import exists, publish_version, read_version, remove_own, write_per_key
 
+CURATED_SCHEMA = "line_no long, account_id string, ts timestamp_ntz, kwh double, peak_kwh double, status string, source_file string"
 MONTHLY_KEYS = ["account_id", "Year_Month"]
 
 
 def _now_text() -> str:
-    from meterflow.functions.text import format_audit_time
-
     return format_audit_time(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0), "short")
 
 
@@ -40,24 +41,70 @@ def curate_stream(
     prefix: str = "curated_",
     trigger: dict | None = None,
 ):
-    """Curate each batch of whole files as it lands; write curated rows and audit rows.
+    """Curate each batch of source files as it lands; write curated rows and audit rows.
 
-    Curated rows go to ``curated_dir`` keyed by source file (a replayed file
-    replaces its own output); audit rows go to ``audit_dir`` under the batch
-    id. Returns the started query.
+    Curated rows go to ``curated_dir`` keyed by source file. When more lines of
+    a file arrive later, the file is curated anew with all its lines, and a
+    replayed batch replaces its own output. Audit rows go to ``audit_dir``
+    under the batch id; :func:`read_stream_audit` sums them up by file.
+    Returns the started query.
     """
-    hol = holidays.cache()
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        curated = impute.curate(parse_readings(batch), hol)
-        write_per_key(curated, curated_dir, "source_file", fmt="parquet")
+        spark = batch.sparkSession
+        staged = scratch_dir(spark, "stream-lines")
+        _with_earlier_lines(parse_readings(batch), curated_dir).write.mode("overwrite").parquet(staged)
+        write_per_key(impute.curate(spark.read.parquet(staged), holidays), curated_dir, "source_file", fmt="parquet")
         sizes = batch.select("source_file", "file_size") if "file_size" in batch.columns else None
         rows = audit.file_audit(batch, _now_text(), prefix, sizes)
         rows.write.mode("overwrite").parquet(f"{audit_dir}/batch={batch_id}")
+        remove_own(spark, staged)
 
     return _start(lines, per_batch, checkpoint, trigger)
 
 
+def _with_earlier_lines(parsed: DataFrame, curated_dir: str) -> DataFrame:
+    """``parsed`` and the observed lines of the same files that earlier batches have written."""
+    spark = parsed.sparkSession
+    if not exists(spark, curated_dir):
+        return parsed
+    earlier = spark.read.schema(CURATED_SCHEMA).parquet(curated_dir).where(F.col("status") == impute.OBSERVED)
+    earlier = earlier.join(parsed.select("source_file").distinct(), "source_file", "left_semi")
+    earlier = earlier.join(parsed.select("source_file", "line_no"), ["source_file", "line_no"], "left_anti")
+    valid = F.col("account_id").isNotNull() & F.col("ts").isNotNull()
+    return parsed.unionByName(earlier.withColumn("valid", valid).select(*parsed.columns))
+
+
+def read_stream_audit(spark: SparkSession, audit_dir: str) -> DataFrame:
+    """One audit row per source file, with the lines of all its arrivals and the time of the last."""
+    rows = spark.read.parquet(audit_dir).groupBy("Source", "Destination").agg(
+        F.max_by("File_Size", "batch").alias("File_Size"),
+        F.sum("Row_Count").alias("Row_Count"),
+        F.max_by("Time", "batch").alias("Time"),
+    )
+    return rows.select(*audit.FILE_AUDIT_COLUMNS)
+
+
+def last_reading_stream(lines: DataFrame, readings_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Keep what :func:`last_readings` needs: one small row per account and file, under the batch that brought it."""
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        valid = parse_readings(batch).where("valid")
+        seen = valid.groupBy("account_id", "source_file").agg(F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("n_readings"))
+        seen.write.mode("overwrite").parquet(f"{readings_dir}/batch={batch_id}")
+
+    return _start(lines, per_batch, checkpoint, trigger)
+
+
+def last_readings(spark: SparkSession, readings_dir: str) -> DataFrame:
+    """Each account's latest reading time so far, its readings and the files that they came in."""
+    return spark.read.parquet(readings_dir).groupBy("account_id").agg(
+        F.max("last_ts").alias("last_ts"),
+        F.sum("n_readings").alias("n_readings"),
+        F.count_distinct("source_file").alias("n_files"),
+    )
+
+
 def gap_alert_stream(lines: DataFrame, alerts_dir: str, checkpoint: str, trigger: dict | None = None):
     """Emit the gaps of each batch of whole files to an append-only folder of alerts."""
 

@@ -12,10 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.operators.impute import CURATED_COLUMNS
 from meterflow.plans.catalog import MeterTables
+from meterflow.plans.landing import LANDING_ROOT, raw_lines
 from meterflow.session import scratch_dir
 from meterflow.sinks import is_folder, read_version
+from meterflow.sources.landing import raw_files
 from meterflow.sources.tables import read_table, table_path
-from meterflow.streaming.jobs import curate_stream, gap_alert_stream, line_stream, monthly_usage_stream
+from meterflow.streaming.jobs import (
+    curate_stream,
+    gap_alert_stream,
+    last_reading_stream,
+    last_readings,
+    line_stream,
+    monthly_usage_stream,
+    read_stream_audit,
+)
 
 
 def _lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -43,7 +53,15 @@ def stream_curate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit rows written by the streaming curate job, one per raw file."""
     work = _run_curate(spark, tables_dir)
-    return spark.read.parquet(f"{work}/audit").select("Source", "Destination", "File_Size", "Row_Count", "Time")
+    return read_stream_audit(spark, f"{work}/audit")
+
+
+def stream_last_reading(spark: SparkSession, tables_dir: str, root: str = LANDING_ROOT, depth: int = 1) -> DataFrame:
+    """Each account's latest reading time, kept current while raw text files arrive."""
+    work = scratch_dir(spark, "stream-last")
+    lines = raw_lines(raw_files(_lines(spark, tables_dir, "landing_files"), root, depth))
+    last_reading_stream(lines, f"{work}/readings", f"{work}/checkpoint").awaitTermination()
+    return last_readings(spark, f"{work}/readings")
 
 
 def stream_gap_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import datetime as dt
 import glob
 import os
 
-from meterflow.plans.jobs import compact_job, curate_job, report_inputs, report_job
+from meterflow.plans.jobs import compact_job, curate_and_reconcile_job, curate_job, report_inputs, report_job
 from meterflow.sources.delimited import read_raw_readings
 
 RUN = dt.datetime(2018, 4, 29, 14, 19, 30)
@@ -51,7 +51,10 @@ def test_curate_job_writes_per_file_and_audit(spark, workdir):
     assert len(audit_files) == 1
     text = open(audit_files[0]).read().splitlines()
     assert text[0] == "Source\tDestination\tFile_Size\tRow_Count\tTime"
-    assert "imd_a.csv\tcurated_imd_a.csv\t" in "\n".join(text)
+    assert {line.split("\t")[0]: line.split("\t")[1] for line in text[1:]} == {
+        name: f"{workdir}/curated/source_file={name}" for name in ("imd_a.csv", "imd_b.csv")
+    }
+    assert all(os.path.isdir(line.split("\t")[1]) for line in text[1:])
     assert "04/29/2018 2:19:30 PM" in text[1]
     # A rerun replaces the same outputs: nothing doubled.
     curate_job(spark, f"{workdir}/raw", f"{workdir}/curated", f"{workdir}/audit", run_ts=RUN)
@@ -91,3 +94,45 @@ def test_report_job_writes_three_reports(spark, data_root, workdir):
     assert len(audit) == 5 and "Sun Apr 29 14:19:30 UTC 2018" in audit[1]
     names = sorted(f for f in os.listdir(f"{workdir}/o") if not f.startswith("."))
     assert names == ["audit.tsv", "recon.tsv", "sales.tsv", "usage.tsv"]
+
+
+def write_text(path, *lines):
+    with open(path, "w") as f:
+        f.write("\n".join(lines) + "\n")
+    return path
+
+
+def test_chain_over_history_in_the_curated_folder_counts_each_file_once(spark, workdir):
+    account = "0000000001"
+    write_raw(f"{workdir}/old", "old.csv", [f"{account}\t01/10/18\t00:00:00\t1.0\t0"])
+    # The second line's time is bad and the third is midnight at the end of its month: both stay in January.
+    write_raw(f"{workdir}/new", "new.csv", [
+        f"{account}\t01/31/18\t23:45:00\t2.0\t0",
+        f"{account}\t01/31/18\tNA\t4.0\t0",
+        f"{account}\t01/31/18\t24:00:00\t8.0\t0",
+        f"{account}\t02/01/18\t00:15:00\t16.0\t0",
+    ])
+    curate_job(spark, f"{workdir}/old", f"{workdir}/curated", f"{workdir}/audit", run_ts=RUN)
+    sources = {
+        "readings_path": f"{workdir}/curated",
+        # Columns in an order of their own, with one that no report uses.
+        "customers_path": write_text(f"{workdir}/cis.tsv", "naics\tnote\taccount_id\tservice_address", f"1111\tx\t{account}\t1 Elm St, Davis CA 95616"),
+        "naics_path": write_text(f"{workdir}/naics.tsv", "major_sector\tnaics\tnaics_description\tnaics_category\tnaics_ab1", "Farms\t1111\tGrain\tCrops\tA"),
+        "zip_path": write_text(f"{workdir}/zip.tsv", "zip\tcounty\telectric_utility_service_area", "95616\tYolo\tNorth"),
+        "county_path": write_text(f"{workdir}/county.tsv", "state\tcounty_name\tfips_county", "California\tYolo\t6113"),
+        "sales_paths": {
+            "A": write_text(f"{workdir}/a.tsv", "year\tmonth\tcountyCode\tNAICS\tkwh", "2018\t1\t6113\t1111\t100"),
+            "B": write_text(f"{workdir}/b.tsv", "kwh\tNAICS\tcountyCode\tmonth\tyear", "50\t1111\t6113\t01\t2018", "7\t1111\t6113\t2\t2018"),
+        },
+    }
+    names = ["usage", "sales", "reconciliation", "source_audit"]
+    for _ in range(2):
+        out = curate_and_reconcile_job(
+            spark, f"{workdir}/new", None, f"{workdir}/curated", f"{workdir}/audit", sources, *(f"{workdir}/{n}.tsv" for n in names), run_ts=RUN
+        )
+        rows = spark.read.option("sep", "\t").option("header", True).csv(out["usage"]).collect()
+        assert {(r.Year_Month, float(r.sum_kwh)) for r in rows} == {("1801", 15.0), ("1802", 16.0)} and len(rows) == 2
+        lines = open(out["reconciliation"]).read().splitlines()[1:]
+        assert {float(line.split("\t")[-1]) for line in lines} == {150.0, 7.0} and len(lines) == 2
+    curated = spark.read.option("sep", "\t").option("header", True).csv(f"{workdir}/curated")
+    assert {r.source_file: r["count"] for r in curated.groupBy("source_file").count().collect()} == {"old.csv": 1, "new.csv": 4}

@@ -8,9 +8,19 @@ from meterflow.operators.gaps import reading_gaps
 from meterflow.operators.impute import curate
 from meterflow.operators.readings import parse_readings
 from meterflow.operators.usage import monthly_usage
+from meterflow.plans.landing import raw_lines
 from meterflow.sinks import read_version
 from meterflow.sources.calendar import holiday_dates
-from meterflow.streaming.jobs import curate_stream, gap_alert_stream, line_stream, monthly_usage_stream
+from meterflow.sources.landing import raw_files, stream_landing_zone
+from meterflow.streaming.jobs import (
+    curate_stream,
+    gap_alert_stream,
+    last_reading_stream,
+    last_readings,
+    line_stream,
+    monthly_usage_stream,
+    read_stream_audit,
+)
 from oracle import diff_rows
 
 
@@ -49,3 +59,38 @@ def test_stream_monthly_usage_equals_batch(spark, sf001, workdir):
     want = monthly_usage(spark.read.parquet(f"{sf001}/curated_readings.parquet"))
     assert diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) == []
     assert os.path.exists(f"{workdir}/sums/_CURRENT")
+
+
+def test_file_that_arrives_in_two_parts_is_curated_whole(spark, workdir):
+    schema = "source_file string, line_no long, Account_ID string, date string, time string, kwh string, peak_kwh string"
+    times = ["00:00:00", "00:45:00", "01:30:00", "bad"]
+    rows = [("f", i + 2, "1", "01/10/18", t, "1", "0") for i, t in enumerate(times)]
+    whole = spark.createDataFrame(rows, schema)
+    hol = spark.createDataFrame([], "date date")
+    for part in (whole.where("line_no IN (2, 4)"), whole.where("line_no IN (3, 5)")):
+        part.coalesce(1).write.mode("append").parquet(f"{workdir}/landing")
+        lines = line_stream(spark, f"{workdir}/landing", whole.schema, "*.parquet")
+        curate_stream(lines, hol, f"{workdir}/curated", f"{workdir}/audit", f"{workdir}/ck").awaitTermination()
+    want = curate(parse_readings(whole), hol)
+    got = spark.read.parquet(f"{workdir}/curated").select(*want.columns)
+    assert diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) == []
+    assert [(r.Source, r.Row_Count) for r in read_stream_audit(spark, f"{workdir}/audit").collect()] == [("f", 4)]
+
+
+def test_last_readings_follow_raw_files_in_any_order_and_over_a_restart(spark, workdir):
+    def land(name, *readings):
+        os.makedirs(f"{workdir}/imd", exist_ok=True)
+        with open(f"{workdir}/imd/{name}", "w") as f:
+            f.write("date\ttime\tkwh\tAccount_ID\n" + "".join(f"{d}\t{t}\t{k}\t{a}\n" for d, t, k, a in readings))
+
+    def run():
+        root = f"file:{workdir}/imd"
+        lines = raw_lines(raw_files(stream_landing_zone(spark, root, 1), root))
+        last_reading_stream(lines, f"{workdir}/last", f"{workdir}/ck").awaitTermination()
+        return {(r.account_id, str(r.last_ts), r.n_readings, r.n_files) for r in last_readings(spark, f"{workdir}/last").collect()}
+
+    land("late.csv", ("03/01/18", "10:00:00", "x", "01"), ("03/01/18", "10:00:00", "x", "01"), ("NA", "10:00:00", "1", "01"))
+    assert run() == {("01", "2018-03-01 10:00:00", 2, 1)}
+    land("early.csv", ("01/01/18", "10:00:00", "1", "01"), ("01/01/18", "10:00:00", "1", "1"))
+    assert run() == {("01", "2018-03-01 10:00:00", 3, 2), ("1", "2018-01-01 10:00:00", 1, 1)}
+    assert run() == {("01", "2018-03-01 10:00:00", 3, 2), ("1", "2018-01-01 10:00:00", 1, 1)}
