@@ -1,12 +1,15 @@
 """Long passages that repeat across documents, found with a sparse suffix array.
 
-Of all suffixes of the corpus only those at content-selected places are kept:
-where a run of words has the smallest hash in some window of ``least`` words.
-Equal windows select equal places, so every repeated passage of that length
-keeps at least one suffix in each of its copies. The suffixes are sorted, and
-neighbours that agree form stretches of candidates. Each candidate is then
-compared with the earliest document of its stretch and the match extended word
-by word to the left and to the right.
+A suffix of the corpus matters only if its first ``least`` words occur
+elsewhere too. So of all suffixes only those are kept whose first words hold a
+repeated anchor: the run of words with the smallest hash among them, which is
+the same wherever these words stand. The kept suffixes are ordered by a hash of
+their first ``least`` words. Those that agree become neighbours, however many
+there are and whatever stands around them, and the earliest keeps the passage.
+
+Every task first compares its own suffixes and sends one row per distinct
+beginning, so a passage that a third of all documents share reaches the shuffle
+once per task and not once per document.
 """
 
 from __future__ import annotations
@@ -16,91 +19,114 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from meterflow.llm.passages import repeated_places
+from meterflow.llm.passages import _whole_windows, repeated_places
 from meterflow.llm.rows import number_rows
-from meterflow.llm.words import hash_words, split_words
+from meterflow.llm.words import hash_words, join_runs, mix, run_hashes, split_words
 from meterflow.session import scratch_dir
 
 # Words of the run that selects a suffix.
 ANCHOR = 10
-# How far apart two neighbours may be.
-NEIGHBOURS = 8
-# Suffixes that a task sorts into stretches at a time.
-TASK_SUFFIXES = 100_000
+# Suffixes that a task compares among themselves at a time.
+TASK_SUFFIXES = 1_000_000
+# Stands for ``at`` where ``kept`` is the earliest document of all.
+FINAL = -1
+LINK = "row long, start int, end int, kept long, at int"
 
 
-def _suffixes(texts: DataFrame, reach: int) -> DataFrame:
-    """The words after and before each kept place, as 32-bit hashes: anchor, after, before, row, place."""
+def _links(names: list[str], *columns: np.ndarray) -> pa.RecordBatch:
+    kinds = {"run": np.int64, "check": np.int32, "row": np.int64, "start": np.int32, "end": np.int32, "kept": np.int64, "at": np.int32}
+    return pa.RecordBatch.from_arrays([pa.array(c.astype(kinds[n])) for n, c in zip(names, columns)], names=names)
+
+
+def _compare(run: np.ndarray, check: np.ndarray, row: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
+    """Link suffixes to the earliest of the task that begins alike; ask once for each of the others.
+
+    Suffixes come in the order of each text. Neighbours linked to neighbours
+    make one row: those from ``start`` to ``end`` begin like those of ``kept``
+    from ``at`` on.
+    """
+    order = np.lexsort((start, row, check, run))
+    first = np.concatenate([[True], (run[order][1:] != run[order][:-1]) | (check[order][1:] != check[order][:-1])])
+    keeper = np.empty(len(order), dtype=np.int64)
+    keeper[order] = np.repeat(order[first], np.diff(np.flatnonzero(first), append=len(order)))
+    own = keeper == np.arange(len(order))
+    asked, other = np.flatnonzero(own), np.flatnonzero(~own)
+    kept, at = row[keeper[other]], start[keeper[other]]
+    apart = (np.diff(row[other]) != 0) | (np.diff(start[other]) != 1) | (np.diff(kept) != 0) | (np.diff(at) != 1)
+    begin = np.flatnonzero(np.concatenate([[True], apart])[: len(other)])
+    length, other, kept, at = np.diff(begin, append=len(other)), other[begin], kept[begin], at[begin]
+    # Links need no comparison, so their keys spread them evenly.
+    spread = mix(row[other].astype(np.uint64) * np.uint64(2654435761) + start[other].astype(np.uint64))
+    return _links(
+        ["run", "check", "row", "start", "end", "kept", "at"],
+        np.concatenate([run[asked], spread]),
+        np.concatenate([check[asked], np.zeros(len(other), dtype=check.dtype)]),
+        np.concatenate([row[asked], row[other]]),
+        np.concatenate([start[asked], start[other]]),
+        np.concatenate([start[asked] + 1, start[other] + length]),
+        np.concatenate([row[asked], kept]),
+        np.concatenate([np.full(len(asked), FINAL), at]),
+    )
+
+
+def _join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make one link of neighbouring suffixes whose beginnings the same document keeps."""
+    for batch in batches:
+        row, start, end, kept, at = (c.to_numpy() for c in batch.columns)
+        apart = (np.diff(row) != 0) | (start[1:] != end[:-1]) | (np.diff(kept) != 0) | (at[1:] != FINAL) | (at[:-1] != FINAL)
+        begin = np.flatnonzero(np.concatenate([[True], apart])[: len(row)])
+        last = np.append(begin[1:], len(row))[: len(begin)] - 1
+        yield _links(["row", "start", "end", "kept", "at"], row[begin], start[begin], end[last], kept[begin], at[begin])
+
+
+def _find_links(candidates: DataFrame, least: int) -> DataFrame:
+    """Suffixes whose first ``least`` words also stand earlier: row, start, end, kept, at.
+
+    ``candidates`` has row, text and the places of repeated anchors.
+    """
+    limit = TASK_SUFFIXES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 200):
-                columns: list[list] = [[], [], [], [], []]
-                for row, text, places in zip(*(c for c in whole.slice(at, 200).columns)):
-                    words = hash_words(split_words(text.as_py()))
-                    short = (words >> np.uint64(32)).astype(">u4")
-                    # Past either end of the text stand numbers that differ on both sides and between texts.
-                    edge = np.arange(reach, dtype=np.uint32) * np.uint32(2654435761) + np.uint32(row.as_py() % 2**32)
-                    padded = np.concatenate([edge.astype(">u4"), short, (~edge).astype(">u4")])
-                    for place in places.values.to_numpy().tolist():
-                        middle = place + reach
-                        after = padded[middle : middle + reach].tobytes()
-                        columns[0].append(after[: 4 * ANCHOR])
-                        columns[1].append(after[4 * ANCHOR :])
-                        columns[2].append(padded[middle - reach : middle][::-1].tobytes())
-                        columns[3].append(row.as_py())
-                        columns[4].append(place)
-                kinds = (pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(columns, kinds)], names=["anchor", "after", "before", "row", "place"]
-                )
-
-    return texts.mapInArrow(run, "anchor binary, after binary, before binary, row long, place int")
-
-
-def _agree(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Leading words that two rows of words have in common."""
-    return np.logical_and.accumulate(left == right, axis=1).sum(axis=1)
-
-
-def _stretches(anchor: np.ndarray, after: np.ndarray, before: np.ndarray, least: int) -> np.ndarray:
-    """The stretch of each sorted suffix: neighbours with ``least`` words in common are in the same one."""
-    stretch = np.zeros(len(anchor), dtype=np.int64)
-    for step in range(1, NEIGHBOURS + 1):
-        joined = (anchor[step:] == anchor[:-step]).all(axis=1)
-        joined &= _agree(after[step:], after[:-step]) + _agree(before[step:], before[:-step]) + ANCHOR >= least
-        if step == 1:
-            stretch[1:] = np.cumsum(~joined)
-            continue
-        # Neighbours further off join stretches that a suffix with another beginning keeps apart.
-        one, other = stretch[:-step][joined], stretch[step:][joined]
-        while (one != other).any():
-            label = np.arange(len(anchor))
-            np.minimum.at(label, other, one)
-            np.minimum.at(label, one, other)
-            stretch = label[stretch]
-            one, other = label[one], label[other]
-    return stretch
-
-
-def match_stretches(anchor: np.ndarray, after: np.ndarray, before: np.ndarray, row: np.ndarray, place: np.ndarray, least: int):
-    """Matches of sorted suffixes with the earliest of their stretch: index, kept index, words before, words from place on."""
-    stretch = _stretches(anchor, after, before, least)
-    order = np.lexsort((place, row, stretch))
-    found = []
-    while len(order):
-        own = stretch[order]
-        first = np.concatenate([[True], own[1:] != own[:-1]])
-        keeper = np.repeat(order[first], np.diff(np.flatnonzero(first), append=len(order)))
-        right = ANCHOR + _agree(after[order], after[keeper])
-        left = _agree(before[order], before[keeper])
-        same = (left + right >= least) & ~first
-        found.append(np.stack([order[same], keeper[same], left[same], right[same]]))
-        # What does not match the earliest document is compared with the earliest of the rest.
-        order = order[~same & ~first]
-    return np.concatenate(found, axis=1)
+        held, count = [], 0
+        for batch in batches:
+            for row, text, places in zip(*batch.columns):
+                words = hash_words(split_words(text.as_py()))
+                starts = _whole_windows(words, places.values.to_numpy(), ANCHOR, least)
+                # 96 bits tell beginnings apart, also among trillions of them.
+                check = join_runs(run_hashes(words[::-1], least)[::-1], words[: len(words) - least + 1])[starts]
+                runs = run_hashes(words, least)[starts]
+                held.append((runs, (check >> np.uint64(32)).astype(np.uint32), np.full(len(starts), row.as_py()), starts))
+                count += len(starts)
+                if count > limit:
+                    yield _compare(*map(np.concatenate, zip(*held)))
+                    held, count = [], 0
+        if count:
+            yield _compare(*map(np.concatenate, zip(*held)))
+
+    rows = candidates.mapInArrow(run, f"run long, check int, {LINK}")
+    asked = F.col("at") == FINAL
+    first = F.min(F.when(asked, F.struct("row", "start"))).over(W.partitionBy("run", "check"))
+    rows = rows.withColumn("first", first).where(~asked | (F.col("first") < F.struct("row", "start")))
+    links = rows.select("row", "start", "end", F.when(asked, F.col("first.row")).otherwise(F.col("kept")).alias("kept"), "at")
+    return links.repartition("row").sortWithinPartitions("row", "start").mapInArrow(_join_neighbours, LINK)
+
+
+def _keepers(links: DataFrame) -> DataFrame:
+    """The documents that keep what each row repeats: row, kept."""
+    final = links.where(F.col("at") == FINAL)
+    known = final.groupBy(F.col("row").alias("kept")).agg(F.collect_list(F.struct("start", "end", "kept")).alias("known"))
+    # A link to the earliest document of a task goes on to where that one's own words stand first.
+    near = links.where(F.col("at") != FINAL).join(known, "kept", "left")
+    stop = F.col("at") + F.col("end") - F.col("start")
+    none = F.array().cast(known.schema["known"].dataType)
+    known = F.filter(F.coalesce("known", none), lambda k: (k["start"] < stop) & (k["end"] > F.col("at")))
+    moved = F.aggregate(known, F.lit(0), lambda n, k: n + F.least(k["end"], stop) - F.greatest(k["start"], F.col("at")))
+    itself = F.when(moved < F.col("end") - F.col("start"), F.array("kept")).otherwise(F.array().cast("array<bigint>"))
+    near = near.select("row", F.explode(F.array_union(F.transform(known, lambda k: k["kept"]), itself)).alias("kept"))
+    return final.select("row", "kept").unionByName(near).distinct()
 
 
 def find_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
@@ -108,9 +134,9 @@ def find_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
 
     ``docs`` has doc_id and text; words are runs of anything but ASCII white
     space. Returns one row per document: doc_id, n_words, n_repeated (words in
-    such passages), spans (start and end in words) and kept_in (doc_ids that
-    keep the passages). The first occurrence of a passage is not reported, so
-    cutting all spans leaves one copy.
+    such passages), spans (start and end in words) and kept_in (doc_ids where
+    the passages stand first). The first occurrence of a passage is not
+    reported, so cutting all spans leaves one copy.
 
     Null texts have no words; rows with a null or repeated doc_id count as
     documents of their own, in the order of doc_id and text. Other columns
@@ -121,38 +147,14 @@ def find_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
     texts = numbered.select("row", "text")
     path = f"{scratch_dir(spark, 'suffixes')}/places"
     repeated_places(texts, ANCHOR, None, least).write.parquet(path)
-    suffixes = _suffixes(texts.join(spark.read.parquet(path), "row").select("row", "text", "places"), least)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, count = [], 0
-        for batch in batches:
-            held.append(batch)
-            count += batch.num_rows
-            if count > TASK_SUFFIXES:
-                yield matches(pa.Table.from_batches(held))
-                # The last suffix stands in for its stretch among those that follow.
-                held, count = [batch.slice(batch.num_rows - 1)], 1
-        if held:
-            yield matches(pa.Table.from_batches(held))
-
-    def matches(table: pa.Table) -> pa.RecordBatch:
-        words = lambda i: np.frombuffer(b"".join(table.column(i).to_pylist()), dtype=">u4").reshape(table.num_rows, -1)
-        row, place = table.column(3).to_numpy(), table.column(4).to_numpy()
-        index, keeper, left, right = match_stretches(words(0), words(1), words(2), row, place, least)
-        columns = [row[index], place[index] - left, place[index] + right, row[keeper]]
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["row", "start", "end", "kept"])
-
-    ordered = suffixes.repartition("anchor").sortWithinPartitions("anchor", "after", "before")
-    found = ordered.mapInArrow(compare, "row long, start long, end long, kept long")
-    found = found.groupBy("row").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("matches"), F.collect_set("kept").alias("kept")
-    )
-    path = f"{scratch_dir(spark, 'suffixes')}/matches"
-    found.write.parquet(path)
-    found = spark.read.parquet(path)
-    keepers = found.select("row", F.explode("kept").alias("kept"))
+    candidates = texts.join(spark.read.parquet(path), "row").select("row", "text", "places")
+    path = f"{scratch_dir(spark, 'suffixes')}/links"
+    _find_links(candidates, least).write.parquet(path)
+    links = spark.read.parquet(path)
+    match = F.struct(F.col("start").cast("long").alias("start"), (F.col("end") + F.lit(least - 1)).cast("long").alias("end"))
+    found = links.groupBy("row").agg(F.sort_array(F.collect_list(match)).alias("matches"))
     names = numbered.select(F.col("row").alias("kept"), F.col("doc_id").alias("kept_id"))
-    kept = keepers.join(names, "kept").groupBy("row").agg(F.sort_array(F.collect_set("kept_id")).alias("kept_in"))
+    kept = _keepers(links).join(names, "kept").groupBy("row").agg(F.sort_array(F.collect_set("kept_id")).alias("kept_in"))
 
     # Overlapping and touching matches, in the order of their starts, become one span.
     last = lambda spans: F.element_at(spans, -1)

@@ -75,6 +75,28 @@ def test_long_passages_are_reported_once_an_earlier_document_has_them(docs):
     assert got == sorted((str(i), len(own), sum(removed)) for i, own, removed in covered(docs, 50))
 
 
+def repeats_and_keepers(docs, least):
+    """By document: words in repeated passages, and where the windows of these stand first."""
+    first, keepers = {}, {}
+    for doc_id, text in in_order(docs):
+        own = text.split()
+        for i in range(len(own) - least + 1):
+            keeper = first.setdefault(tuple(own[i : i + least]), (doc_id, i))
+            if keeper != (doc_id, i):
+                keepers.setdefault(doc_id, set()).add(keeper[0])
+    return sorted((i, sum(removed), sorted(keepers.get(i, ()))) for i, _, removed in covered(docs, least))
+
+
+def test_passages_meet_though_many_documents_hold_their_last_words(spark):
+    phrase, rows = words(30, 20), []
+    for n in range(40):
+        passage = words(20, 100 + n) + phrase
+        rows += [words(10, 200 + n) + passage + words(30, 300 + n), words(15, 400 + n) + passage + words(20, 500 + n)]
+    docs = spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.n_repeated, r.kept_in) for r in suffixes.find_repeats(docs).collect())
+    assert got == repeats_and_keepers(docs, 50)
+
+
 @pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
 def test_similar_documents_match_brute_force(spark, n, percent):
     pick, rows = random.Random(5), []
