@@ -97,6 +97,15 @@ def test_passages_meet_though_many_documents_hold_their_last_words(spark):
     assert got == repeats_and_keepers(docs, 50)
 
 
+def test_one_copy_stays_however_few_suffixes_a_task_compares_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(suffixes, "TASK_SUFFIXES", 20)
+    passage = words(60, 30)
+    rows = [words(5, 600 + n) + passage[n % 3 :] + words(5, 700 + n) for n in range(60)]
+    docs = spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], "doc_id long, text string").coalesce(1)
+    got = sorted((r.doc_id, r.n_repeated, r.kept_in) for r in suffixes.find_repeats(docs).collect())
+    assert got == repeats_and_keepers(docs, 50)
+
+
 @pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
 def test_similar_documents_match_brute_force(spark, n, percent):
     pick, rows = random.Random(5), []
