@@ -27,7 +27,7 @@ from meterflow.llm.words import mix
 LANES = 64
 # Characters between two starts of a walk: on average, and at most.
 STRIDE, LONGEST = 64, 192
-# Steps of a walk that make up one sampled group, and groups of one walk at most.
+# Steps of a walk that make up one sampled group, and groups after which the random bits start over.
 GROUP, GROUPS = 24, 16
 BATCH_CHARS = 2_000_000
 
@@ -62,7 +62,8 @@ def _group_hashes(codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np
     stop = np.append(starts[1:], len(codes))
     walk, at = np.arange(len(starts)), starts.copy()
     hashes, walks = [], []
-    for group in range(GROUPS):
+    group = 0
+    while len(walk):
         total = np.zeros(len(walk), dtype=np.uint64)
         end = stop[walk]
         for step in range(group * GROUP, (group + 1) * GROUP):
@@ -74,8 +75,7 @@ def _group_hashes(codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np
         walks.append(walk)
         going = at < end
         walk, at = walk[going], at[going]
-        if not len(walk):
-            break
+        group = (group + 1) % GROUPS
     return np.concatenate(hashes), np.concatenate(walks)
 
 

@@ -165,3 +165,13 @@ def test_fingerprints_follow_edits_and_search_finds_near_copies(spark):
     found = fingerprints.search(rows.where("doc_id = 1"), rows).collect()
     assert {(r.query_class, r.doc_class) for r in found} == {(1, 0), (1, 1)}
     assert {r.doc_id: r.class_id for r in fingerprints.classes(rows).collect()}[3] == 0
+
+
+def test_walks_read_their_last_character():
+    pick = np.random.default_rng(4)
+    for _ in range(30):
+        codes = pick.integers(97, 123, fingerprints.LONGEST).astype(np.uint32)
+        other = codes.copy()
+        other[-1] += 1
+        one, two = (fingerprints._group_hashes(c, np.array([0]))[0] for c in (codes, other))
+        assert len(one) != len(two) or (one != two).any()
