@@ -35,4 +35,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if now == before:
             break
         before = now
+    else:
+        raise RuntimeError("the components did not settle")
     return edges.groupBy("node").agg(F.min("other").alias("component"))

@@ -9,6 +9,7 @@ holds only runs of test words that are long enough for the shortest window.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -31,30 +32,40 @@ FOUND_ARROW = pa.schema(
     ]
 )
 # Characters of test items that one pass over the documents searches for; more items take more passes.
-ITEM_CHARS_PER_PASS = 50_000_000
+ITEM_CHARS_PER_PASS = 10_000_000
+# Windows searched for at a time.
+PHRASES_AT_ONCE = 1 << 17
 SHARD_SYMBOLS = 500_000
 SHARD_CHARS = 16_000_000
 
 
 class Phrases:
-    """All windows of a set of test items as rows of word numbers, by length."""
+    """All windows of a set of test items: where each starts in one array of word numbers, by length."""
 
     def __init__(self, items: list[tuple[str, str]], window: int):
         self.numbers: dict[bytes, int] = {}
         self.items = sorted({item for item, _ in items})
         place = {item: i for i, item in enumerate(self.items)}
-        owners: dict[tuple[int, ...], set[int]] = {}
+        words, starts = array("i"), {}
         for item, text in items:
-            words = split_words(text, lower=True, alphanumeric=True)
-            ids = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words]
-            size = min(window, len(ids))
-            for at in range(len(ids) - size + 1 if size else 0):
-                owners.setdefault(tuple(ids[at : at + size]), set()).add(place[item])
-        self.shortest = min(map(len, owners), default=0)
-        self.by_length = []
-        for size in sorted({len(w) for w in owners}):
-            own = [w for w in owners if len(w) == size]
-            self.by_length.append((np.array(own, dtype=np.int64), [np.array(sorted(owners[w])) for w in own]))
+            first = len(words)
+            words.extend(
+                self.numbers.setdefault(w, len(self.numbers) + 1) for w in split_words(text, lower=True, alphanumeric=True)
+            )
+            size = min(window, len(words) - first)
+            if size:
+                own = np.arange(first, len(words) - size + 1, dtype=np.int32)
+                starts.setdefault(size, []).append((own, np.full(len(own), place[item], dtype=np.int32)))
+        self.words = np.array(words, dtype=np.int32)
+        self.shortest = min(starts, default=0)
+        self.by_length = [(size, *map(np.concatenate, zip(*starts[size]))) for size in sorted(starts)]
+
+    def blocks(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The windows as rows of word numbers, so many at a time, and the item that each is from."""
+        for size, starts, owners in self.by_length:
+            for at in range(0, len(starts), PHRASES_AT_ONCE):
+                rows = starts[at : at + PHRASES_AT_ONCE, None] + np.arange(size)
+                yield self.words[rows].astype(np.int64), owners[at : at + PHRASES_AT_ONCE]
 
     def find(self, docs: list[np.ndarray]) -> tuple[dict[int, list], dict[int, set[int]]]:
         """By document of a shard: covered word ranges, and the items found in it."""
@@ -76,7 +87,7 @@ class Phrases:
         doc_start = np.concatenate([[0], np.cumsum([len(d) + 1 for d in docs])])
         document = lambda places: np.searchsorted(doc_start, source[places], side="right") - 1
         items: dict[int, set[int]] = {}
-        for phrases, owners in self.by_length:
+        for phrases, owners in self.blocks():
             low, high = index.search(phrases)
             hit = np.flatnonzero(high > low)
             if not len(hit):
@@ -86,8 +97,8 @@ class Phrases:
             places, phrase = index.locate(rows), np.repeat(hit, count)
             cover += np.bincount(places, minlength=len(cover))
             cover -= np.bincount(places + phrases.shape[1], minlength=len(cover))
-            for d, p in np.unique(np.stack([document(places), phrase]), axis=1).T.tolist():
-                items.setdefault(d, set()).update(owners[p].tolist())
+            for d, item in np.unique(np.stack([document(places), owners[phrase]]), axis=1).T.tolist():
+                items.setdefault(d, set()).add(item)
         edges = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(cover) > 0]).astype(np.int8)))
         spans: dict[int, list] = {}
         for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):

@@ -3,6 +3,13 @@
 from __future__ import annotations
 
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme; one without lies in Spark's default file system, not on a task's own disk."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(place).toString()
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:

@@ -35,8 +35,6 @@ BLANK_RUN = re.compile(r" (?:\s|$)")
 # Rounds whose pieces are laid out by one task: about two million tokens at the default window.
 ROUNDS_PER_BLOCK = 1024
 
-_encoders: dict[str, "Encoder"] = {}
-
 
 def _byte_of_symbol() -> dict[str, int]:
     """Byte-level vocabularies write printable bytes as themselves and the rest from U+0100 on."""
@@ -84,13 +82,6 @@ class Encoder:
         return b"".join(out)
 
 
-def encoder(path: str) -> Encoder:
-    """The encoder for a vocabulary file, loaded once per Python worker."""
-    if path not in _encoders:
-        _encoders[path] = Encoder(path)
-    return _encoders[path]
-
-
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 1) -> DataFrame:
     """Columns doc_id, queue, n_tokens and ids (little-endian 32-bit) of every text.
 
@@ -100,7 +91,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 1) -> DataFrame
     end = array("I", [end_id]).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text = encoder(tokenizer_path).encode
+        # Loaded by each task and gone with it: Python workers live on and serve other stages.
+        encode_text = Encoder(tokenizer_path).encode
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)

@@ -154,12 +154,12 @@ def _read_sets(texts: DataFrame, n: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [ngrams(text.as_py(), n) for text in batch.column(1)]
-            columns = [
-                batch.column(0),
-                pa.array(map(len, sets), pa.int64()),
-                pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
-            ]
+            sizes, ids = [], []
+            for text in batch.column(1):
+                elements = ngrams(text.as_py(), n)
+                sizes.append(len(elements))
+                ids.append(set_id(elements) if len(elements) else None)
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names=["row", "size", "set"])
 
     return texts.mapInArrow(run, "row long, size long, set long")

@@ -51,13 +51,19 @@ class WordWeights(dict):
 
 @dataclass
 class ToxicityModel:
-    """Feature weights and the log-odds of a sentence without any known feature."""
+    """Feature weights and the log-odds of a sentence without any known feature.
+
+    Where labels tell nothing apart, ``constant`` is the score of every text.
+    """
 
     weights: dict[str, float]
     bias: float
+    constant: float | None = None
 
     def scorer(self):
         """A function from a text to its score and its toxic sentences (start, end, score)."""
+        if self.constant is not None:
+            return lambda text: (self.constant, [])
         known, bias = WordWeights(self.weights), self.bias
         weight = known.__getitem__
         plain = math.log1p(math.exp(bias))
@@ -134,18 +140,21 @@ def train(docs: DataFrame, labels: DataFrame, most_per_label: int = 4000) -> Tox
     At most ``most_per_label`` documents of each label are used, chosen by a
     hash of doc_id, and weighted to stand for all labelled documents. Only
     this bounded sample comes to the driver. Labels other than 0 and 1 and
-    labels without a document are left out.
+    labels without a document are left out. If all labels are equal, or there
+    are none, every text gets the share of toxic labels as its score.
     """
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     if set(counts) != {0, 1}:
-        raise ValueError("training needs documents of both labels")
+        return ToxicityModel({}, 0.0, constant=float(1 in counts))
     parts = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_per_label) for k in (0, 1)]
     chosen = F.broadcast(parts[0].union(parts[1]))
     rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", "toxic").toPandas()
     rows = rows.sort_values(["doc_id", "text"], na_position="first")
     scale = {k: counts[k] / min(counts[k], most_per_label) for k in counts}
     labels = rows["toxic"].astype(int).tolist()
+    if len(set(labels)) < 2:
+        return ToxicityModel({}, 0.0, constant=counts[1] / (counts[0] + counts[1]))
     return fit(rows["text"].tolist(), labels, [scale[k] for k in labels])
 
 
@@ -168,10 +177,12 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score_text = model.scorer()
-        for batch in batches:
-            found = [score_text(t.as_py()) for t in batch.column(place)]
-            spans = [[dict(zip(("start", "end", "score"), s)) for s in x[1]] for x in found]
-            columns = [pa.array([x[0] for x in found], pa.float64()), pa.array(spans, added.field(1).type)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], schema=pa.schema([*batch.schema, *added]))
+        for whole in batches:
+            for at in range(0, whole.num_rows, 512):
+                batch = whole.slice(at, 512)
+                found = [score_text(t.as_py()) for t in batch.column(place)]
+                spans = [[dict(zip(("start", "end", "score"), s)) for s in x[1]] for x in found]
+                columns = [pa.array([x[0] for x in found], pa.float64()), pa.array(spans, added.field(1).type)]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *columns], schema=pa.schema([*batch.schema, *added]))
 
     return docs.mapInArrow(run, StructType([*docs.schema, *StructType.fromDDL(SCORES)]))

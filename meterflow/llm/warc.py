@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm.files import locate
+from meterflow.llm.files import full_path, locate
 
 END_OF_RECORD = "\r\n\r\n"
 INDEX_SCHEMA = "archive string, offset long, length long, record_id string, record_type string"
@@ -46,15 +46,13 @@ def with_revisits(pages: DataFrame, min_bytes: int = 1000) -> DataFrame:
     """
     pages = pages.withColumn("payload", F.coalesce("payload", F.lit("")))
     pages = pages.withColumn("digest", F.sha1("payload")).withColumn("bytes", F.octet_length("payload").cast("long"))
-    keepers = (
-        pages.where(F.col("bytes") >= min_bytes)
-        .groupBy("digest")
-        .agg(F.max("record_key").alias("keeper"), F.count(F.lit(1)).alias("copies"))
-        .where("copies > 1")
-        .drop("copies")
-    )
-    other = ~F.col("record_key").eqNullSafe(F.col("keeper"))
-    return pages.join(keepers, "digest", "left").withColumn("refers_to", F.when(other, F.col("keeper"))).drop("keeper")
+    # Found from keys and digests alone. Payloads then meet them by both, so copies of one page spread over all tasks.
+    keys = pages.where(F.col("bytes") >= min_bytes).select("digest", F.col("record_key").alias("key"))
+    keepers = keys.groupBy("digest").agg(F.max("key").alias("refers_to"), F.count(F.lit(1)).alias("copies"))
+    others = keys.join(keepers.where("copies > 1"), "digest").where(~F.col("key").eqNullSafe(F.col("refers_to")))
+    others = others.select(F.col("digest").alias("same"), "key", "refers_to").distinct()
+    own = F.col("record_key").eqNullSafe(F.col("key")) & (F.col("digest") == F.col("same"))
+    return pages.join(others, own, "left").drop("same", "key")
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
@@ -124,6 +122,7 @@ def normalize(spark: SparkSession, source: str, target: str) -> DataFrame:
     A task holds one record at a time. Files appear under their final name
     when complete, so a task that runs again replaces equal content.
     """
+    target = full_path(spark, target)
     files = spark.read.format("binaryFile").load(source).select("path")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +142,7 @@ def normalize(spark: SparkSession, source: str, target: str) -> DataFrame:
                     archive.write(member)
                     row = (offset, len(member), fields.get("warc-record-id"), fields.get("warc-type"))
                     index.write(("\t".join(map(str, row)) + "\n").encode())
-                    rows.append((final if target.startswith("/") else f"{target}/{final.rsplit('/', 1)[-1]}", *row))
+                    rows.append((f"{target}/{final.rsplit('/', 1)[-1]}", *row))
                     offset += len(member)
                     if len(rows) == 10_000:
                         yield _batch(rows, INDEX)

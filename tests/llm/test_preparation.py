@@ -137,3 +137,40 @@ def test_captures_meet_the_entries_of_their_time(spark, url, day, blocked):
     entries = spark.createDataFrame(entries, "list string, domain string, changed_at timestamp, listed boolean")
     captures = spark.createDataFrame([(url, at(day))] * 2, "url string, fetched_at timestamp")
     assert [r.blocked for r in url_lists.judge(captures, entries).collect()] == [blocked] * 2
+
+
+def test_labels_of_one_kind_give_their_share_to_every_text(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    labels = lambda rows: spark.createDataFrame(rows, "doc_id long, toxic int")
+    for rows, share in ([], 0.0), ([(1, 0), (2, 0)], 0.0), ([(1, 1)], 1.0):
+        found = toxicity.score(docs, toxicity.train(docs, labels(rows))).collect()
+        assert [(r.score, r.sentences) for r in found] == [(share, []), (share, [])]
+    assert toxicity.score(docs.limit(0), toxicity.train(docs.limit(0), labels([]))).count() == 0
+
+
+def test_leaks_equal_those_of_a_plain_search(spark):
+    pick = random.Random(11)
+    text = lambda most: " ".join(pick.choice("abc") for _ in range(pick.randrange(most)))
+    items, docs = [(i, text(9)) for i in range(12)], [(i, text(60)) for i in range(80)]
+    found = decontaminate.find_overlaps(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"), 5
+    )
+    got = {r.doc_id: ({w for s in r.spans for w in range(s.start, s.end)}, set(r.items)) for r in found.collect()}
+    for doc_id, words in ((d, t.split()) for d, t in docs):
+        hit, owners = set(), set()
+        for item, phrase in ((i, t.split()) for i, t in items):
+            size = min(5, len(phrase))
+            windows = [phrase[a : a + size] for a in range(len(phrase) - size + 1)] if size else []
+            for at in range(len(words)):
+                if words[at : at + size] in windows:
+                    hit.update(range(at, at + size))
+                    owners.add(str(item))
+        assert got[doc_id] == (hit, owners)
+
+
+def test_copied_pages_refer_to_the_largest_key(spark):
+    long, other = "x" * 1000, "y" * 1000
+    rows = [(3, long), (9, long), (None, long), (5, long), (4, other), (7, "short"), (8, "short"), (9, long), (6, None)]
+    found = warc.with_revisits(spark.createDataFrame(rows, "record_key long, payload string")).collect()
+    assert sorted((r.record_key or 0, r.refers_to) for r in found if r.refers_to) == [(0, 9), (3, 9), (5, 9)]
+    assert len(found) == len(rows)
