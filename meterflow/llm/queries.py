@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import decontaminate, packing, passages, similar, suffixes, toxicity, warc
+from meterflow.llm import align, decontaminate, packing, passages, quality, search, similar, suffixes, toxicity, warc
 from meterflow.session import scratch_dir
 from meterflow.sources.tables import read_table
 
@@ -91,3 +91,27 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passages of 50 or more words in each document that an earlier document holds as well."""
     return suffixes.find_repeats(read_table(spark, sf_dir, "documents"))
+
+
+QUALITY_HELD_OUT = "pmod(crc32(cast(doc_id AS string)), 4) = 2"
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quality score for every document, from labels of three quarters of the documents."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    model = quality.train(docs, read_table(spark, sf_dir, "labels").where(f"NOT ({QUALITY_HELD_OUT})"))
+    return quality.score(docs, model).select(
+        "doc_id", F.expr(QUALITY_HELD_OUT).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that best match the words of each benchmark item."""
+    return search.rank_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in each document, and how usual its pairs are in the corpus."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = align.align_documents(docs, tokenizer_file(), tokenizer_file("piece_bpe_32k.model"), digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
