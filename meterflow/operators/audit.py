@@ -32,6 +32,17 @@ def file_audit(raw: DataFrame, time_text: str, prefix: str = "curated_", sizes:
     )
 
 
+def run_audit(files: DataFrame, time_text: str, source: str = "source_file") -> DataFrame:
+    """Audit rows of the files that a run took in, as its manifest describes them; ``source`` names them."""
+    return files.select(
+        F.col(source).alias("Source"),
+        F.col("output").alias("Destination"),
+        F.col("file_size").cast("string").alias("File_Size"),
+        F.col("n_lines").cast("bigint").alias("Row_Count"),
+        F.lit(time_text).alias("Time"),
+    )
+
+
 def compact_audit(audits: DataFrame) -> DataFrame:
     """All audit rows of earlier runs under one header, kept as given."""
     return audits.select(*FILE_AUDIT_COLUMNS)

@@ -20,7 +20,8 @@ from meterflow.operators.readings import drop_header_lines, invalid_readings, pa
 from meterflow.session import scratch_dir
 from meterflow.sinks import publish_version, read_version, write_per_key, write_single_delimited
 from meterflow.sources.calendar import holiday_dates, rule_holidays_for_years
-from meterflow.sources.delimited import read_raw_files, read_raw_readings, scan_delimited, split_raw_files
+from meterflow.sinks.manifest import describe_files, write_manifest
+from meterflow.sources.delimited import name_fields, read_raw_readings, scan_delimited, stage_lines
 
 CUSTOMER_COLUMNS = ["account_id", "service_address", "naics"]
 NAICS_COLUMNS = ["naics", "naics_description", "major_sector", "naics_category", "naics_ab1"]
@@ -66,25 +67,26 @@ def curate_job(
 
     Observed lines are kept and flagged ``N``; every missing slot gains a
     filled row flagged ``Y``. Curated files land under ``curated_dir`` keyed by
-    source file (a rerun replaces exactly the files it processed), and the
-    run's audit rows are published as ``metadata_<epoch ms>.csv`` in
-    ``audit_dir``.
+    source file, its path below the folder that all ``raw_paths`` share (a
+    rerun replaces exactly the files it processed). The run's audit rows are
+    published as ``metadata_<epoch ms>.csv`` in ``audit_dir``, and last its
+    manifest, which :func:`meterflow.sinks.manifest.read_manifest` reads.
     """
-    files = read_raw_files(spark, raw_paths)
-    raw = split_raw_files(files, sep)
+    lines = stage_lines(spark, raw_paths)
+    raw = name_fields(lines, sep)
     curated = curate_raw(raw, load_holidays(spark, holidays_path, parse_readings(raw)))
-    return _publish_curated(curated, raw, files, curated_dir, audit_dir, run_ts or _now(), sep)
+    return publish_curated(curated, describe_files(lines, curated_dir), curated_dir, audit_dir, run_ts or _now(), sep)
 
 
-def _publish_curated(
-    curated: DataFrame, raw: DataFrame, files: DataFrame, curated_dir: str, audit_dir: str, run_ts: dt.datetime, sep: str
+def publish_curated(
+    curated: DataFrame, files: DataFrame, curated_dir: str, audit_dir: str, run_ts: dt.datetime, sep: str, source: str = "source_file"
 ) -> dict[str, str]:
-    """Write curated rows by source file, then the run's audit, which names each file's folder."""
+    """Write curated rows by source file, then the run's audit and manifest, which name each file's folder."""
     write_per_key(impute.curated_text(curated), curated_dir, "source_file", sep=sep)
-    folder = f"{curated_dir.rstrip('/')}/source_file="
-    audit_rows = audit.file_audit(raw, format_audit_time(run_ts, "short"), folder, sizes=files)
+    audit_rows = audit.run_audit(files, format_audit_time(run_ts, "short"), source)
     epoch_ms = int(run_ts.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
     audit_path = write_single_delimited(audit_rows, f"{audit_dir.rstrip('/')}/metadata_{epoch_ms}.csv", sep=sep)
+    write_manifest(files, curated_dir, run_ts)
     return {"curated": curated_dir, "audit": audit_path}
 
 
@@ -127,25 +129,33 @@ def merge_history_job(spark: SparkSession, new_rows: DataFrame, history_root: st
 def report_inputs(
     spark: SparkSession,
     customers_path,
-    readings_path,
+    readings_path: str | None,
     sales_paths: dict[str, str],
     naics_path,
     zip_path,
     county_path,
     sep: str = "\t",
-) -> dict[str, DataFrame]:
-    """Load the report job's inputs; each sales source gets its utility name."""
-    sales = None
+) -> dict:
+    """Load the report job's inputs; each sales source without a column ``utility`` gets the name it is given under.
+
+    Without ``readings_path`` the caller adds the curated rows itself.
+    """
+    sales, utilities = None, []
     for utility, path in sales_paths.items():
         part = read_input(spark, path, SALES_COLUMNS, sep, optional=("utility",))
         if "utility" not in part.columns:
+            utilities.append(utility)
             part = part.withColumn("utility", F.lit(utility))
         part = part.select(*SALES_COLUMNS, "utility").withColumn("kwh", F.col("kwh").try_cast("double"))
         sales = part if sales is None else sales.unionByName(part)
+    # A few names: those given, and those that the sales lines carry.
+    utilities += [r["utility"] for r in sales.select("utility").distinct().collect() if r["utility"] is not None]
+    curated = readings_path and read_input(spark, readings_path, CURATED_TEXT_COLUMNS, sep, optional=("source_file",))
     return {
         "customers": read_input(spark, customers_path, CUSTOMER_COLUMNS, sep),
-        "curated": read_input(spark, readings_path, CURATED_TEXT_COLUMNS, sep, optional=("source_file",)),
+        "curated": curated,
         "sales": sales,
+        "utilities": sorted(set(utilities)),
         "naics": read_input(spark, naics_path, NAICS_COLUMNS, sep),
         "zip_areas": read_input(spark, zip_path, ZIP_COLUMNS, sep),
         "counties": read_input(spark, county_path, COUNTY_COLUMNS, sep),
@@ -154,7 +164,7 @@ def report_inputs(
 
 def report_job(
     spark: SparkSession,
-    inputs: dict[str, DataFrame],
+    inputs: dict,
     usage_out: str,
     sales_out: str,
     reconciliation_out: str,
@@ -188,16 +198,15 @@ def report_job(
     return {"usage": usage_out, "sales": sales_out, "reconciliation": reconciliation_out, "audit": audit_out}
 
 
-def source_audit_rows(inputs: dict[str, DataFrame], destination: str, run_ts: dt.datetime) -> DataFrame:
-    """The report job's four audit rows: customers, readings and each utility's sales lines."""
+def source_audit_rows(inputs: dict, destination: str, run_ts: dt.datetime) -> DataFrame:
+    """The report job's audit rows: customers, readings and the sales lines of each of ``utilities`` (A and B by default)."""
     sales = inputs["sales"]
     return audit.source_audit(
         {
             "customers": inputs["customers"],
             "readings": drop_header_lines(inputs["curated"]),
-            "reported_sales_A": sales.where(F.col("utility") == "A"),
-            "reported_sales_B": sales.where(F.col("utility") == "B"),
-        },
+        }
+        | {f"reported_sales_{name}": sales.where(F.col("utility") == name) for name in inputs.get("utilities", ("A", "B"))},
         destination,
         format_audit_time(run_ts, "long"),
     )
@@ -230,8 +239,8 @@ def curate_and_reconcile_job(
     there, and a file curated again counts with its new rows only.
     """
     run_ts = run_ts or _now()
-    files = read_raw_files(spark, raw_paths)
-    raw = split_raw_files(files, sep)
+    lines = stage_lines(spark, raw_paths)
+    raw, files = name_fields(lines, sep), describe_files(lines, curated_dir)
     path = f"{scratch_dir(spark, 'curate')}/curated"
     curate_raw(raw, load_holidays(spark, holidays_path, parse_readings(raw))).write.parquet(path)
     curated = spark.read.parquet(path)
@@ -243,7 +252,7 @@ def curate_and_reconcile_job(
     reports = report_job(spark, inputs, usage_out, sales_out, reconciliation_out, source_audit_out, run_ts, sep, monthly)
     # The report's own audit keeps its name beside the curate run's.
     reports["source_audit"] = reports.pop("audit")
-    return reports | _publish_curated(curated, raw, files, curated_dir, audit_dir, run_ts, sep)
+    return reports | publish_curated(curated, files, curated_dir, audit_dir, run_ts, sep)
 
 
 def combined_monthly_usage(history: DataFrame, raw: DataFrame, new_rows: DataFrame) -> DataFrame:

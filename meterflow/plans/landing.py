@@ -7,15 +7,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions.text import format_audit_time
 from meterflow.operators import audit, enrich, impute, usage
 from meterflow.operators.readings import parse_readings
+from meterflow.plans import jobs
 from meterflow.plans.catalog import MeterTables
-from meterflow.plans.jobs import load_holidays, monthly_usage_of_new_rows
+from meterflow.plans.jobs import monthly_usage_of_new_rows
 from meterflow.session import scratch_dir
-from meterflow.sinks import write_per_key, write_single_delimited
-from meterflow.sources.delimited import split_raw_files
-from meterflow.sources.landing import raw_files, read_landing_zone, with_missing_columns
+from meterflow.sinks.manifest import describe_files, read_manifest, to_curate, to_read
+from meterflow.sources.delimited import full_path, list_files, name_fields, split_raw_files, stage_lines
+from meterflow.sources.landing import meter_files, missing_columns, raw_files, with_missing_columns
 
 LANDING_ROOT = "/landing/raw/imd"
 
@@ -51,44 +51,85 @@ def curate_landing_job(
     audits: DataFrame | None = None,
     run_ts: dt.datetime | None = None,
     sep: str = "\t",
+    only_changed: bool = False,
 ) -> DataFrame:
     """Curate the raw files below ``landing_root`` and return those that lack a needed column.
 
     Each file's rows replace its earlier output under ``curated_dir``, keyed by
-    relative path. The run's audit has one row per file, and is published last:
-    a run that stops before it is repeated in full and doubles nothing. With
-    ``audits`` of earlier runs, only files that none of them has curated are read.
+    relative path. The run's audit has one row per file; it and the manifest
+    are published last, so a run that stops before is repeated in full and
+    doubles nothing. With ``audits`` of earlier runs, only files that none of
+    them has curated are read. With ``only_changed``, files are left out that
+    the manifests of ``curated_dir`` know with the same lines; a file that was
+    delivered again with other lines is curated again.
     """
-    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    files = raw_files(read_landing_zone(spark, landing_root), _stored_root(spark, landing_root), depth)
+    raw, files = _landed(spark, landing_root, curated_dir, depth, audits, sep, only_changed)
+    curated = _curated_once(spark, raw, holidays_path)
+    jobs.publish_curated(curated, files, curated_dir, audit_dir, run_ts or jobs._now(), sep, source="path")
+    return files.where(F.size("missing") > 0).select("path", "missing")
+
+
+def report_landing_job(
+    spark: SparkSession,
+    landing_root: str,
+    curated_dir: str,
+    audit_dir: str,
+    sources: dict,
+    usage_out: str,
+    sales_out: str,
+    reconciliation_out: str,
+    source_audit_out: str,
+    depth: int = 1,
+    holidays_path: str | None = None,
+    run_ts: dt.datetime | None = None,
+    sep: str = "\t",
+) -> dict:
+    """Curate a landing zone and write the usage, sales and reconciliation reports of its readings.
+
+    ``sources`` names the paths that :func:`meterflow.plans.jobs.report_inputs`
+    takes, but for the readings. A file that lacks a needed column gives no
+    rows and stops no other file; ``unusable`` in the result lists these.
+    """
+    run_ts = run_ts or jobs._now()
+    raw, files = _landed(spark, landing_root, curated_dir, depth, None, sep, False)
+    curated = _curated_once(spark, raw, holidays_path)
+    inputs = jobs.report_inputs(spark, readings_path=None, **sources, sep=sep) | {"curated": impute.curated_text(curated)}
+    monthly = monthly_usage_of_new_rows(raw, curated)
+    written = jobs.report_job(spark, inputs, usage_out, sales_out, reconciliation_out, source_audit_out, run_ts, sep, monthly)
+    written["source_audit"] = written.pop("audit")
+    unusable = files.where(F.size("missing") > 0).select("path", "missing")
+    return written | jobs.publish_curated(curated, files, curated_dir, audit_dir, run_ts, sep, source="path") | {"unusable": unusable}
+
+
+def _landed(
+    spark: SparkSession, landing_root: str, curated_dir: str, depth: int, audits: DataFrame | None, sep: str, only_changed: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Numbered raw lines of the usable files below a landing root, and one row for every file taken in."""
+    root = full_path(spark, landing_root)
+    wanted = meter_files(list_files(spark, landing_root, recursive=True), root, depth)
+    manifest = read_manifest(spark, curated_dir) if only_changed else None
     if audits is not None:
-        files = pending_files(files, audits).drop("reason")
-    # Written once, so that a file landing meanwhile is either in the whole run or in none of it.
+        wanted = pending_files(wanted, audits)
+    if only_changed:
+        wanted = to_read(wanted, manifest)
+    lines = stage_lines(spark, landing_root, root, recursive=True, only=wanted)
+    files = describe_files(lines, curated_dir).withColumn("missing", missing_columns(F.col("header"), sep))
+    unusable = F.size("missing") > 0
+    files = files.withColumn("n_lines", F.when(unusable, 0).otherwise(F.col("n_lines")))
+    files = files.withColumn("output", F.when(~unusable, F.col("output")))
     path = f"{scratch_dir(spark, 'landing')}/files"
-    with_missing_columns(files, sep).write.parquet(path)
+    (to_curate(files, manifest) if only_changed else files).write.parquet(path)
     files = spark.read.parquet(path)
-    raw = raw_lines(files, sep)
-    parsed = parse_readings(raw)
-    curated = impute.curate(parsed, load_holidays(spark, holidays_path, parsed))
-    write_per_key(impute.curated_text(curated), curated_dir, "source_file", sep=sep)
-
-    counts = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
-    rows = files.join(counts, "source_file", "left").select(
-        F.col("path").alias("Source"),
-        F.when(F.col("lines") > 0, F.concat(F.lit(f"{curated_dir.rstrip('/')}/"), "source_file")).alias("Destination"),
-        F.col("file_size").cast("string").alias("File_Size"),
-        F.coalesce("lines", F.lit(0)).alias("Row_Count"),
-        F.lit(format_audit_time(run_ts, "short")).alias("Time"),
-    )
-    epoch_ms = int(run_ts.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
-    write_single_delimited(rows, f"{audit_dir.rstrip('/')}/metadata_{epoch_ms}.csv", sep)
-    return files.where(F.size("missing") > 0).select("path", "missing")
+    usable = files.where(F.size("missing") == 0).select("path")
+    return name_fields(lines.join(usable, "path", "left_semi"), sep), files
 
 
-def _stored_root(spark: SparkSession, root: str) -> str:
-    """``root`` as the file system writes it in full paths, with its scheme."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+def _curated_once(spark: SparkSession, raw: DataFrame, holidays_path: str | None) -> DataFrame:
+    """Curated rows of ``raw``, written to the checkpoint folder for all that read them."""
+    parsed = parse_readings(raw)
+    path = f"{scratch_dir(spark, 'landing')}/curated"
+    impute.curate(parsed, jobs.load_holidays(spark, holidays_path, parsed)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _files(t: MeterTables, root: str, depth: int) -> DataFrame:

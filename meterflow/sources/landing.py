@@ -8,7 +8,7 @@ and ``content``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Columns without which a raw file cannot be curated.
@@ -33,18 +33,23 @@ def stream_landing_zone(spark: SparkSession, root: str, max_files_per_trigger: i
     return files.select("path", F.decode("content", "UTF-8").alias("content"))
 
 
+def meter_files(files: DataFrame, root: str, depth: int = 1) -> DataFrame:
+    """Rows of ``files`` whose ``path`` is a ``.csv`` file at most ``depth`` folders below ``root``, with source_file."""
+    root = root.rstrip("/") + "/"
+    relative = F.col("path").substr(F.lit(len(root) + 1), F.length("path"))
+    inside = F.col("path").startswith(root) & F.col("path").endswith(".csv")
+    return files.where(inside & (F.size(F.split(relative, "/")) <= depth + 1)).withColumn("source_file", relative)
+
+
 def raw_files(files: DataFrame, root: str, depth: int = 1) -> DataFrame:
     """The ``.csv`` files of ``files`` (path, content) with at most ``depth`` folders between root and file.
 
     Returns path (full), source_file (relative to the root), file_size (bytes)
     and value (the whole text).
     """
-    root = root.rstrip("/") + "/"
-    relative = F.col("path").substr(F.lit(len(root) + 1), F.length("path"))
-    inside = F.col("path").startswith(root) & F.col("path").endswith(".csv")
-    return files.where(inside & (F.size(F.split(relative, "/")) <= depth + 1)).select(
+    return meter_files(files, root, depth).select(
         "path",
-        relative.alias("source_file"),
+        "source_file",
         F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint").alias("file_size"),
         F.col("content").alias("value"),
     )
@@ -52,5 +57,9 @@ def raw_files(files: DataFrame, root: str, depth: int = 1) -> DataFrame:
 
 def with_missing_columns(files: DataFrame, sep: str = "\t") -> DataFrame:
     """Adds ``missing``: the needed columns that a file's header lacks, an empty array if it has all."""
-    header = F.split(F.split(F.coalesce("value", F.lit("")), r"\r?\n", 2)[0], sep, -1)
-    return files.withColumn("missing", F.array_except(F.array(*map(F.lit, NEEDED_COLUMNS)), header))
+    return files.withColumn("missing", missing_columns(F.split(F.coalesce("value", F.lit("")), r"\r?\n", 2)[0], sep))
+
+
+def missing_columns(header: Column, sep: str = "\t") -> Column:
+    """The needed columns that a header line lacks."""
+    return F.array_except(F.array(*map(F.lit, NEEDED_COLUMNS)), F.split(header, sep, -1))
