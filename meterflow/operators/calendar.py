@@ -6,16 +6,16 @@ Friday dates that are not holidays; a weekend takes the latest earlier
 Saturdays and Sundays; a holiday takes the weekend list and swaps each of its
 dates for the earliest holiday strictly between it and the target, if any.
 
-The per-date table is tiny next to the readings (``n`` rows per calendar date
-in the data) and is computed once per distinct date, not per slot. Candidate
-days are generated with a look-back that provably holds ``n`` donors: a week
-per five workdays needed plus one more week, widened by one weekday for every
-holiday in the calendar, so the rule is exact for any holiday table.
+Donors come from counting, not from searching back. Weekdays are numbered
+from a fixed Monday on; taking out the holidays before each of them numbers the
+workdays. The donors of a date are the last numbers before its own, and a
+number leads back to its date in the same way. So donors are an expression of a
+date and the holidays, exact for any holiday table, however far back they lie.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOLIDAY, WEEKEND, WORKDAY = "holiday", "weekend", "workday"
@@ -45,62 +45,63 @@ def date_span(dates: DataFrame) -> DataFrame:
     )
 
 
-def lookback_days(n: int, holiday_count: int) -> tuple[int, int]:
-    """Days to look back for ``n`` workday donors and for ``n`` weekend donors.
+MONDAY = "DATE'1970-01-05'"
 
-    Each holiday removes at most one weekday, so ``n + holiday_count`` weekdays
-    always hold ``n`` workdays; every week holds five weekdays and two weekend
-    days, and one extra week covers where the target falls in its own week.
-    """
-    workday_back = 7 * (-(-(n + holiday_count) // 5)) + 7
-    weekend_back = 7 * (-(-n // 2)) + 7
-    return workday_back, weekend_back
 
+def _weekdays_before(d: Column) -> Column:
+    """Mondays to Fridays from the first Monday of all to the day before ``d``."""
+    x = F.date_diff(d, F.expr(MONDAY))
+    return 5 * F.floor(x / 7) + F.least(F.pmod(x, F.lit(7)), F.lit(5))
 
-def donor_dates(dates: DataFrame, holidays: DataFrame, n: int = 3, holiday_count: int | None = None) -> DataFrame:
-    """``date, day_type, rank, donor_date`` with ``n`` ranked donor dates per date.
 
-    ``holiday_count`` bounds how many holidays can fall in a look-back; by
-    default it is the number of holiday dates in ``holidays``.
-    """
-    if holiday_count is None:
-        holiday_count = holidays.select("date").distinct().count()
-    workday_back, weekend_back = lookback_days(n, holiday_count)
-    typed = day_types(dates, holidays)
-    hol = holidays.select(F.col("date").alias("cand"), F.lit(True).alias("cand_hol")).distinct()
+def _dated(number: Column, per_week: int, first: int) -> Column:
+    """The date of a numbered day, of which each week has ``per_week``, starting ``first`` days after Monday."""
+    days = 7 * F.floor(number / per_week) + first + F.pmod(number, F.lit(per_week))
+    return F.date_add(F.expr(MONDAY), days.cast("int"))
 
-    back = F.when(F.col("day_type") == WORKDAY, F.lit(workday_back)).otherwise(F.lit(weekend_back))
-    cands = typed.select(
-        "date",
-        "day_type",
-        F.explode(F.sequence(F.date_sub("date", 1), F.date_sub("date", back), F.expr("INTERVAL -1 DAY"))).alias("cand"),
-    ).join(hol, "cand", "left")
-    eligible = F.when(
-        F.col("day_type") == WORKDAY, ~_is_weekend(F.col("cand")) & F.col("cand_hol").isNull()
-    ).otherwise(_is_weekend(F.col("cand")))
-    ranked = (
-        cands.where(eligible)
-        .withColumn("rank", F.row_number().over(Window.partitionBy("date").orderBy(F.col("cand").desc())))
-        .where(F.col("rank") <= n)
-    )
 
-    # Holiday targets: replace each weekend donor by the earliest holiday strictly between it and the target.
-    between = ranked.where((F.col("day_type") == HOLIDAY) & (F.col("cand") < F.date_sub("date", 1))).select(
-        "date",
-        "rank",
-        F.explode(F.sequence(F.date_add("cand", 1), F.date_sub("date", 1), F.expr("INTERVAL 1 DAY"))).alias("mid"),
-    )
-    swaps = (
-        between.join(hol.withColumnRenamed("cand", "mid"), "mid")
-        .groupBy("date", "rank")
-        .agg(F.min("mid").alias("swap"))
-    )
-    return ranked.join(swaps, ["date", "rank"], "left").select(
-        "date",
-        "day_type",
-        F.col("rank").cast("int").alias("rank"),
-        F.coalesce("swap", "cand").alias("donor_date"),
-    )
+def holiday_list(holidays: DataFrame) -> Column:
+    """All holidays as one value, found once a query: ``days``, the weekdays among them, and the workdays before each."""
+    days = holidays.agg(F.array_sort(F.collect_set("date")).alias("days"))
+    days = days.withColumn("closed", F.filter("days", lambda d: ~_is_weekend(d)))
+    before = F.transform("closed", lambda d, i: _weekdays_before(d) - i)
+    return days.select(F.struct("days", "closed", before.alias("before"))).scalar()
+
+
+def workday_donor(date: Column, holidays: Column, rank: Column) -> Column:
+    """The ``rank``-th last workday before ``date``."""
+    number = _weekdays_before(date) - F.size(F.filter(holidays["closed"], lambda h: h < date)) - rank
+    return _dated(number + F.size(F.filter(holidays["before"], lambda b: b <= number)), 5, 0)
+
+
+def weekend_donor(date: Column, rank: Column) -> Column:
+    """The ``rank``-th last Saturday or Sunday before ``date``."""
+    x = F.date_diff(date, F.expr(MONDAY))
+    return _dated(2 * F.floor(x / 7) + F.greatest(F.pmod(x, F.lit(7)) - 5, F.lit(0)) - rank, 2, 5)
+
+
+def with_donors(rows: DataFrame, holidays: DataFrame, n: int = 3) -> DataFrame:
+    """``rows`` (with a column ``date``), their ``day_type`` and ``donors``, the ``n`` donor dates in order of rank."""
+    date, known = F.col("date"), F.col("_holidays")
+    kind = F.when(F.array_contains(known["days"], date), HOLIDAY).when(_is_weekend(date), WEEKEND).otherwise(WORKDAY)
+
+    def donor(rank: int) -> Column:
+        weekend = weekend_donor(date, F.lit(rank))
+        swap = F.array_min(F.filter(known["days"], lambda h: (h > weekend) & (h < date)))
+        return (
+            F.when(F.col("day_type") == WORKDAY, workday_donor(date, known, F.lit(rank)))
+            .when(F.col("day_type") == WEEKEND, weekend)
+            .otherwise(F.coalesce(swap, weekend))
+        )
+
+    typed = rows.withColumn("_holidays", holiday_list(holidays)).withColumn("day_type", kind)
+    return typed.withColumn("donors", F.array(*map(donor, range(1, n + 1)))).drop("_holidays")
+
+
+def donor_dates(dates: DataFrame, holidays: DataFrame, n: int = 3) -> DataFrame:
+    """``date, day_type, rank, donor_date`` with ``n`` ranked donor dates for each distinct date of ``dates``."""
+    found = with_donors(dates.select("date").where("date IS NOT NULL").distinct(), holidays, n)
+    return found.select("date", "day_type", F.posexplode("donors").alias("rank", "donor_date")).withColumn("rank", F.col("rank") + 1)
 
 
 def holiday_calendar_check(holidays: DataFrame, rules: DataFrame) -> DataFrame:

@@ -81,6 +81,21 @@ def slots_in_gaps(gaps: DataFrame, keys=SERIES_KEYS, threshold_minutes: int = 20
     )
 
 
+def slot_runs(gaps: DataFrame, keys=SERIES_KEYS, step_minutes: int = 15) -> DataFrame:
+    """The slots of each gap as one row for each calendar date: ``keys..., date, first_ts, n_slots``."""
+    step = step_minutes * 60
+    after = lambda k: F.col("gap_start") + F.make_dt_interval(secs=k * step)
+    # The first slot on or after midnight, counted from the reading before the gap.
+    slot_from = lambda day: F.ceil(seconds_between("gap_start", F.to_timestamp_ntz(day)) / F.lit(float(step)))
+    dates = F.sequence(F.to_date(after(F.lit(1))), F.to_date(after(F.col("n_slots"))), F.expr("INTERVAL 1 DAY"))
+    runs = gaps.where("n_slots > 0").select(*keys, "gap_start", "n_slots", F.explode(dates).alias("date"))
+    runs = runs.withColumn("_from", F.greatest(F.lit(1), slot_from(F.col("date"))))
+    runs = runs.withColumn("_to", F.least(F.col("n_slots"), slot_from(F.date_add("date", 1)) - 1))
+    return runs.where("_to >= _from").select(
+        *keys, "date", after(F.col("_from")).alias("first_ts"), (F.col("_to") - F.col("_from") + 1).alias("n_slots")
+    )
+
+
 def missing_slots(valid: DataFrame, keys=SERIES_KEYS, threshold_minutes: int = 20, step_minutes: int = 15) -> DataFrame:
     """Expected reading times missing inside gaps, anchored to the reading before each gap."""
     gaps = reading_gaps(valid, keys, threshold_minutes, step_minutes)

@@ -6,10 +6,11 @@ exactly that time (repeats and restated readings give one value); the slot's
 estimate is the unweighted mean of the donor values that exist, and
 ``n_donors`` says how many did. Filled values never act as donors.
 
-The whole fill is one plan: slots join the per-date donor table (small, so
-adaptive execution broadcasts it), then an equi-join on ``(series, donor
-time)`` against per-time donor values, then one aggregation per slot. The job
-count does not grow with the number of gaps or files.
+The whole fill is one plan. A gap stays one row for each date that it covers
+until its donor dates are known; only then it is spread into slots, once. An
+equi-join on ``(series, donor time)`` against per-time donor values and one
+aggregation per slot follow. The job count does not grow with the number of
+gaps or files.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.parsing import seconds_between
-from meterflow.operators.calendar import donor_dates
-from meterflow.operators.gaps import SERIES_KEYS, gaps_from_times, reading_gaps, slots_in_gaps
+from meterflow.operators.calendar import donor_dates, with_donors
+from meterflow.operators.gaps import SERIES_KEYS, gaps_from_times, reading_gaps, slot_runs, slots_in_gaps
 
 CURATED_COLUMNS = ["source_file", "line_no", "account_id", "ts", "kwh", "peak_kwh", "status"]
 OBSERVED, FILLED = "N", "Y"
@@ -43,6 +44,28 @@ def slot_donor_times(slots: DataFrame, holidays: DataFrame, keys=SERIES_KEYS, n:
     return joined.select(*keys, "ts", "rank", donor_ts.alias("donor_ts"))
 
 
+def gap_donor_times(
+    gaps: DataFrame, holidays: DataFrame, keys=SERIES_KEYS, n: int = 3, step_minutes: int = 15, each_once: bool = False
+) -> DataFrame:
+    """``keys..., ts, rank, donor_ts`` for every slot of ``gaps``: its time of day on each of its donor dates.
+
+    Two ranks of a holiday can name one date; with ``each_once`` the later one is left out.
+    """
+    runs = with_donors(slot_runs(gaps, keys, step_minutes), holidays, n)
+    if each_once:
+        runs = runs.withColumn("donors", F.array_distinct("donors"))
+    shift = lambda k: F.make_dt_interval(secs=k * (step_minutes * 60))
+    slots = runs.select(
+        *keys,
+        "date",
+        "donors",
+        F.explode(F.sequence("first_ts", F.col("first_ts") + shift(F.col("n_slots") - 1), shift(F.lit(1)))).alias("ts"),
+    )
+    donors = slots.select(*keys, "date", "ts", F.posexplode("donors").alias("rank", "donor_date"))
+    moved = F.col("ts") + F.make_dt_interval(days=F.date_diff("donor_date", "date"))
+    return donors.select(*keys, "ts", (F.col("rank") + 1).alias("rank"), moved.alias("donor_ts"))
+
+
 def series_points(valid: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     """One row per series and distinct reading time with its mean non-null energy (``value``).
 
@@ -67,15 +90,25 @@ def fill_from_donors(slot_donors: DataFrame, values: DataFrame, keys=SERIES_KEYS
     )
 
 
-def filled_slots(valid: DataFrame, holidays: DataFrame, keys=SERIES_KEYS, n: int = 3) -> DataFrame:
-    """Every missing slot with its donor mean (null without donors) and donor count."""
+def filled_slots(
+    valid: DataFrame, holidays: DataFrame, keys=SERIES_KEYS, n: int = 3, max_gap_minutes: float | None = None
+) -> DataFrame:
+    """Every missing slot with its donor mean (null without donors) and donor count.
+
+    Gaps longer than ``max_gap_minutes`` are left open, such as one that a
+    wrong year in a single date opens; :func:`gaps.long_outages` lists them.
+    """
     keys = list(keys)
     points = series_points(valid, keys)
-    slots = slots_in_gaps(gaps_from_times(points.select(*keys, "ts"), keys), keys)
-    values = donor_values(valid, keys, points)
-    # Two ranks of a holiday can name one date, which counts once; this table has a few rows per date.
-    donors = donor_dates(_slot_dates(slots), holidays, n).dropDuplicates(["date", "donor_date"])
-    return fill_from_donors(slot_donor_times(slots, holidays, keys, n, donors), values, keys)
+    gaps = gaps_from_times(points.select(*keys, "ts"), keys)
+    if max_gap_minutes is not None:
+        gaps = gaps.where(F.col("gap_minutes") <= max_gap_minutes)
+    return fill_gaps(gaps, donor_values(valid, keys, points), holidays, keys, n)
+
+
+def fill_gaps(gaps: DataFrame, values: DataFrame, holidays: DataFrame, keys=SERIES_KEYS, n: int = 3) -> DataFrame:
+    """The slots of ``gaps`` filled from per-time donor ``values``: ``keys..., ts, kwh, n_donors``."""
+    return fill_from_donors(gap_donor_times(gaps, holidays, keys, n, each_once=True), values, keys)
 
 
 def donor_coverage(filled: DataFrame, n: int = 3) -> DataFrame:
@@ -112,14 +145,17 @@ def filled_rows(filled: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     )
 
 
-def curate(parsed: DataFrame, holidays: DataFrame, keys=SERIES_KEYS, n: int = 3) -> DataFrame:
+def curate(
+    parsed: DataFrame, holidays: DataFrame, keys=SERIES_KEYS, n: int = 3, max_gap_minutes: float | None = None
+) -> DataFrame:
     """Observed lines flagged ``N`` plus a filled row flagged ``Y`` for every missing slot.
 
     ``keys`` defines a series: ``(source_file, account_id)`` curates file by
-    file; ``("account_id",)`` curates each account across all its files.
+    file; ``("account_id",)`` curates each account across all its files. Gaps
+    longer than ``max_gap_minutes``, if given, are not filled.
     """
     valid = parsed.where("valid")
-    filled = filled_slots(valid, holidays, keys, n)
+    filled = filled_slots(valid, holidays, keys, n, max_gap_minutes)
     return observed_rows(parsed).unionByName(filled_rows(filled, keys))
 
 

@@ -65,7 +65,7 @@ def donor_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def slot_donor_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each missing slot's three donor times."""
     t = MeterTables(spark, tables_dir)
-    return impute.slot_donor_times(gaps.missing_slots(t.valid), t.holidays)
+    return impute.gap_donor_times(gaps.reading_gaps(t.valid), t.holidays)
 
 
 def filled_slots(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ Each step curates the readings of one month by account, across files. It
 needs two things from earlier months, which the previous step persists as a
 small state table under the checkpoint folder: the account's reading times
 (the last one opens a gap that may close in this month) and the donor values
-within the donor look-back of the account's last reading. A step finds the
+from the earliest donor date of the account's last reading on. A step finds the
 gaps that *end* in its month, so a gap spanning a month boundary is filled
 exactly once, each slot keeping its own time. Outputs and state are written
 per step; a rerun skips finished steps and a restarted step rewrites the
@@ -16,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.operators.calendar import donor_dates, lookback_days
-from meterflow.operators.gaps import gaps_from_times, slots_in_gaps
-from meterflow.operators.impute import fill_from_donors, filled_rows, observed_rows, slot_donor_times
+from meterflow.operators.calendar import holiday_list, weekend_donor, workday_donor
+from meterflow.operators.gaps import gaps_from_times
+from meterflow.operators.impute import fill_gaps, filled_rows, observed_rows
 from meterflow.plans.catalog import MeterTables
 from meterflow.session import scratch_dir
 from meterflow.sinks.files import _fs
@@ -35,8 +35,6 @@ def curate_month_by_month_job(
     spark: SparkSession, parsed: DataFrame, holidays: DataFrame, work_dir: str, n: int = 3
 ) -> DataFrame:
     """Run the monthly steps under ``work_dir`` and return the union of their outputs."""
-    holiday_count = holidays.select("date").distinct().count()
-    back = max(lookback_days(n, holiday_count))
     staged = f"{work_dir}/parsed"
     if not _done(spark, staged):
         # One pass over the input: later steps read only their own month's partition.
@@ -56,19 +54,18 @@ def curate_month_by_month_job(
             wanted = [m for m in (month, "none" if i == 0 else None) if m]
             month_rows = by_month.where(F.col("month").isin(wanted)).drop("month")
             start = None if month is None else f"{month}-01 00:00:00"
-            rows, next_state = month_step(month_rows, holidays, state, start, first=(i == 0), n=n,
-                                          holiday_count=holiday_count, back_days=back)
+            rows, next_state = month_step(month_rows, holidays, state, start, n)
             rows.write.mode("overwrite").parquet(out_dir)
             next_state.write.mode("overwrite").parquet(state_dir)
         state = spark.read.parquet(state_dir)
     return spark.read.parquet(f"{work_dir}/out").drop("step")
 
 
-def month_step(month_rows, holidays, state, start, first: bool, n: int, holiday_count: int, back_days: int):
+def month_step(month_rows: DataFrame, holidays: DataFrame, state: DataFrame, start: str | None, n: int = 3):
     """Curated rows of one month's parsed rows and the state for the next month.
 
     ``start`` is the month's first instant as text (None when there are only
-    rows without a time); ``first`` marks the step that also carries them.
+    rows without a time).
     """
     times = (
         month_rows.where("valid")
@@ -79,17 +76,19 @@ def month_step(month_rows, holidays, state, start, first: bool, n: int, holiday_
     gaps = gaps_from_times(all_times.select("account_id", "ts"), KEYS)
     if start is not None:
         gaps = gaps.where(F.col("gap_end") >= F.lit(start).cast("timestamp_ntz"))
-    slots = slots_in_gaps(gaps, KEYS)
-    slot_dates = slots.select(F.to_date("ts").alias("date")).distinct()
-    donors = donor_dates(slot_dates, holidays, n, holiday_count).dropDuplicates(["date", "donor_date"])
     values = all_times.where(F.col("value").isNotNull()).select("account_id", F.col("ts").alias("donor_ts"), "value")
-    filled = fill_from_donors(slot_donor_times(slots, holidays, KEYS, n, donors), values, KEYS)
+    filled = fill_gaps(gaps, values, holidays, KEYS, n)
     rows = observed_rows(month_rows).unionByName(filled_rows(filled, KEYS))
 
-    last = all_times.groupBy("account_id").agg(F.max("ts").alias("_last"))
-    keep_from = F.col("_last") - F.make_dt_interval(F.lit(back_days + 1))
-    next_state = all_times.join(last, "account_id").where(F.col("ts") >= keep_from).drop("_last")
-    return rows, next_state
+    return rows, recent_values(all_times, holidays, n)
+
+
+def recent_values(times: DataFrame, holidays: DataFrame, n: int = 3) -> DataFrame:
+    """The part of ``times`` (account_id, ts, ...) that slots after each account's last reading may need as donors."""
+    last = times.groupBy("account_id").agg(F.to_date(F.max("ts")).alias("_last")).withColumn("_holidays", holiday_list(holidays))
+    donors = workday_donor(F.col("_last"), F.col("_holidays"), F.lit(n)), weekend_donor(F.col("_last"), F.lit(n))
+    first = last.select("account_id", F.least("_last", *donors).alias("_first"))
+    return times.join(first, "account_id").where(F.to_date("ts") >= F.col("_first")).drop("_first")
 
 
 def curate_month_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:

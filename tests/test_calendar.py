@@ -55,3 +55,20 @@ def test_rule_holidays(spark):
                  "11/10/17", "11/23/17", "12/25/17", "01/01/18", "05/28/18", "11/12/18", "11/22/18"]:
         assert d(text) in got
     assert len(got) == 20
+
+
+def test_donors_equal_a_day_by_day_search(spark):
+    # Crowded holidays, among them whole weeks, so that donors lie far back.
+    days = [dt.date(2017, 12, 1) + dt.timedelta(i) for i in range(70)]
+    holidays = {x for i, x in enumerate(days) if i % 7 in (2, 3) or 20 < i < 36}
+    hol = spark.createDataFrame([(x,) for x in sorted(holidays)] * 2, "date date")
+    got = {(r.date, r["rank"]): r.donor_date for r in donor_dates(spark.createDataFrame([(x,) for x in days], "date date"), hol, 4).collect()}
+    for day in days:
+        back = [day - dt.timedelta(i) for i in range(1, 90)]
+        if day in holidays or day.weekday() > 4:
+            found = [x for x in back if x.weekday() > 4][:4]
+        else:
+            found = [x for x in back if x.weekday() < 5 and x not in holidays][:4]
+        if day in holidays:
+            found = [min((h for h in holidays if x < h < day), default=x) for x in found]
+        assert [got[day, i] for i in range(1, 5)] == found
