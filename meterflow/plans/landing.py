@@ -63,7 +63,7 @@ def curate_landing_job(
     the manifests of ``curated_dir`` know with the same lines; a file that was
     delivered again with other lines is curated again.
     """
-    raw, files = _landed(spark, landing_root, curated_dir, depth, audits, sep, only_changed)
+    raw, files = landed_lines(spark, landing_root, curated_dir, depth, audits, sep, only_changed)
     curated = _curated_once(spark, raw, holidays_path)
     jobs.publish_curated(curated, files, curated_dir, audit_dir, run_ts or jobs._now(), sep, source="path")
     return files.where(F.size("missing") > 0).select("path", "missing")
@@ -91,7 +91,7 @@ def report_landing_job(
     rows and stops no other file; ``unusable`` in the result lists these.
     """
     run_ts = run_ts or jobs._now()
-    raw, files = _landed(spark, landing_root, curated_dir, depth, None, sep, False)
+    raw, files = landed_lines(spark, landing_root, curated_dir, depth, None, sep, False)
     curated = _curated_once(spark, raw, holidays_path)
     inputs = jobs.report_inputs(spark, readings_path=None, **sources, sep=sep) | {"curated": impute.curated_text(curated)}
     monthly = monthly_usage_of_new_rows(raw, curated)
@@ -101,10 +101,14 @@ def report_landing_job(
     return written | jobs.publish_curated(curated, files, curated_dir, audit_dir, run_ts, sep, source="path") | {"unusable": unusable}
 
 
-def _landed(
+def landed_lines(
     spark: SparkSession, landing_root: str, curated_dir: str, depth: int, audits: DataFrame | None, sep: str, only_changed: bool
 ) -> tuple[DataFrame, DataFrame]:
-    """Numbered raw lines of the usable files below a landing root, and one row for every file taken in."""
+    """Numbered raw lines of the usable files below a landing root, and one row for every file taken in.
+
+    Which files are taken in is told by ``audits`` of earlier runs or, with
+    ``only_changed``, by the manifests in ``curated_dir``.
+    """
     root = full_path(spark, landing_root)
     wanted = meter_files(list_files(spark, landing_root, recursive=True), root, depth)
     manifest = read_manifest(spark, curated_dir) if only_changed else None

@@ -145,11 +145,13 @@ def monthly_peak_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_profile_by_day_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean energy per account, day type and time of day."""
     t = MeterTables(spark, tables_dir)
+    # Cut from the zone-free text; a formatting pattern would pass through the session's time zone.
+    time_of_day = F.substring(F.col("ts").cast("string"), 12, 8)
     # Sum per account, date and time of day first, so the day-type join sees one row per
     # reading time rather than per line, and the hot account's lines combine map-side.
     daily = (
         t.valid.where(F.col("kwh").isNotNull())
-        .groupBy("account_id", F.to_date("ts").alias("date"), F.date_format("ts", "HH:mm:ss").alias("time_of_day"))
+        .groupBy("account_id", F.to_date("ts").alias("date"), time_of_day.alias("time_of_day"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum("kwh").alias("s"))
     )
     return (

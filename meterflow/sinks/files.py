@@ -113,24 +113,24 @@ def write_per_key(df: DataFrame, target_dir: str, key: str | list[str], fmt: str
 POINTER = "_CURRENT"
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """The committed version folder of a versioned table, or None before the first commit."""
+def current_parts(spark: SparkSession, root: str) -> dict[str, str]:
+    """The folder of each part of a versioned table; one published whole has a single part, named by the empty string."""
     fs, p = _fs(spark, f"{root.rstrip('/')}/{POINTER}")
     if not fs.exists(p):
-        return None
+        return {}
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils
     stream = fs.open(p)
     try:
-        reader = _jvm(spark).java.io.BufferedReader(_jvm(spark).java.io.InputStreamReader(stream, "UTF-8"))
-        name = reader.readLine()
+        lines = text.toString(stream, "UTF-8").splitlines()
     finally:
         stream.close()
-    return f"{root.rstrip('/')}/{name.strip()}" if name else None
+    return {part: f"{root.rstrip('/')}/{folder}" for part, folder in (line.split("\t") for line in lines)}
 
 
-def read_version(spark: SparkSession, root: str) -> DataFrame | None:
-    """The committed version of a versioned Parquet table, or None."""
-    path = current_version(spark, root)
-    return spark.read.parquet(path) if path else None
+def read_version(spark: SparkSession, root: str, parts: list[str] | None = None) -> DataFrame | None:
+    """The committed version of a versioned Parquet table, or of some of its parts; None if there is nothing."""
+    folders = [folder for part, folder in current_parts(spark, root).items() if parts is None or part in parts]
+    return spark.read.parquet(*folders) if folders else None
 
 
 def publish_version(df: DataFrame, root: str) -> str:
@@ -140,14 +140,36 @@ def publish_version(df: DataFrame, root: str) -> str:
     pointer file over ``_CURRENT``. Readers see either the old or the new
     version, never a mix.
     """
-    spark = df.sparkSession
-    name = f"v-{uuid.uuid4().hex}"
-    df.write.parquet(f"{root.rstrip('/')}/{name}")
+    folder = f"v-{uuid.uuid4().hex}"
+    df.write.parquet(f"{root.rstrip('/')}/{folder}")
+    _commit(df.sparkSession, root, {"": folder})
+    return f"{root.rstrip('/')}/{folder}"
+
+
+def replace_parts(df: DataFrame, root: str, part: str, emptied: tuple[str, ...] = ()) -> list[str]:
+    """Replace the parts of a versioned table that ``df`` holds in whole, as one commit; other parts stay as they are.
+
+    Column ``part`` names each row's part in letters, digits and hyphens; it is
+    not stored. Parts in ``emptied`` of which ``df`` has no rows are dropped.
+    Returns the folders that the new version no longer uses.
+    """
+    spark, root = df.sparkSession, root.rstrip("/")
+    run = f"v-{uuid.uuid4().hex}"
+    df.hint("rebalance", part).withColumnRenamed(part, "part").write.partitionBy("part").parquet(f"{root}/{run}")
+    fs, path = _fs(spark, f"{root}/{run}")
+    names = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
+    new = {name.removeprefix("part="): f"{run}/{name}" for name in names}
+    before = {name: folder.removeprefix(f"{root}/") for name, folder in current_parts(spark, root).items()}
+    kept = {name: folder for name, folder in before.items() if name not in new and name not in emptied}
+    _commit(spark, root, kept | new)
+    return [f"{root}/{folder}" for name, folder in before.items() if name not in kept]
+
+
+def _commit(spark: SparkSession, root: str, parts: dict[str, str]) -> None:
     fs, tmp = _fs(spark, f"{root.rstrip('/')}/_pointer-{uuid.uuid4().hex}")
     out = fs.create(tmp, False)
     try:
-        out.write(bytearray(name + "\n", "utf-8"))
+        out.write(bytearray("".join(f"{part}\t{folder}\n" for part, folder in sorted(parts.items())), "utf-8"))
     finally:
         out.close()
     _rename_over(spark, tmp.toString(), f"{root.rstrip('/')}/{POINTER}")
-    return f"{root.rstrip('/')}/{name}"

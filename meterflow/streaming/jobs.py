@@ -12,7 +12,7 @@ from meterflow.operators import audit, gaps, impute
 from meterflow.operators.readings import parse_readings
 from meterflow.operators.usage import curated_lines
 from meterflow.session import scratch_dir
-from meterflow.sinks import exists, publish_version, read_version, remove_own, write_per_key
+from meterflow.sinks import current_parts, exists, read_version, remove_own, replace_parts, write_per_key
 
 CURATED_SCHEMA = "line_no long, account_id string, ts timestamp_ntz, kwh double, peak_kwh double, status string, source_file string"
 MONTHLY_KEYS = ["account_id", "Year_Month"]
@@ -119,24 +119,37 @@ def monthly_usage_stream(curated: DataFrame, table_root: str, checkpoint: str, t
     """Keep per-account monthly sums of curated lines up to date in a versioned table.
 
     The running sums live in the stream's state store; each batch emits the
-    groups it changed, which replace their old rows in a new committed
-    version of the table at ``table_root``.
+    groups it changed. Only the months that hold such a group are written
+    again, each a part of the versioned table at ``table_root``. A month's
+    earlier rows stay until the second commit after they were replaced, for
+    readers that opened them, and then go if this same run wrote them.
     """
     sums = curated_lines(curated).groupBy(*MONTHLY_KEYS).agg(
         F.sum("kwh").alias("sum_kwh"),
         F.sum(F.when(F.col("filled"), F.col("kwh"))).alias("sum_Extrapolated_value"),
     )
 
+    written: set[str] = set()
+    replaced: list[str] = []
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        current = read_version(spark, table_root)
-        changed = batch.select(*MONTHLY_KEYS, "sum_kwh", "sum_Extrapolated_value")
-        if current is None:
-            merged = changed
-        else:
+        staged = scratch_dir(spark, "stream-months")
+        batch.select(*MONTHLY_KEYS, "sum_kwh", "sum_Extrapolated_value").write.mode("overwrite").parquet(staged)
+        changed = spark.read.parquet(staged)
+        part = F.concat(F.lit("m"), F.regexp_replace(F.coalesce("Year_Month", F.lit("")), "[^0-9A-Za-z]", "-"))
+        # One name for each month that the batch touches.
+        months = [r[0] for r in changed.select(part).distinct().collect()]
+        merged, current = changed, read_version(spark, table_root, months)
+        if current is not None:
             kept = current.join(changed.select(*MONTHLY_KEYS), [current[k].eqNullSafe(changed[k]) for k in MONTHLY_KEYS], "left_anti")
             merged = kept.unionByName(changed)
-        publish_version(merged, table_root)
+        gone = replace_parts(merged.withColumn("month", part), table_root, "month")
+        for folder in replaced:
+            remove_own(spark, folder)
+        replaced[:] = [folder for folder in gone if folder in written]
+        written.update(current_parts(spark, table_root)[m] for m in months)
+        remove_own(spark, staged)
 
     query = sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(per_batch)
     return query.trigger(**(trigger or {"availableNow": True})).start()
