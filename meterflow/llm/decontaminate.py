@@ -119,8 +119,8 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def _search(docs: DataFrame, phrases: Phrases) -> DataFrame:
-    """One pass over ``docs``, adding to what earlier passes have found."""
+def _search(docs: DataFrame, phrases: Phrases, cut: bool = False) -> DataFrame:
+    """One pass over ``docs``, adding to what earlier passes have found; ``cut`` takes all of it out of the texts."""
     text = docs.columns.index("text")
     kept = len(docs.columns) - 3
 
@@ -135,8 +135,12 @@ def _search(docs: DataFrame, phrases: Phrases) -> DataFrame:
                 names = {*(old_items or []), *(phrases.items[i] for i in items.get(d, ()))}
                 rows.append((len(own), [{"start": a, "end": b} for a, b in merge_spans(both)], sorted(names)))
                 d += 1
-            columns = [pa.array(c, f.type) for c, f in zip(zip(*rows), FOUND_ARROW)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:kept], *columns], names=batch.schema.names)
+            columns = [*batch.columns[:kept], *(pa.array(c, f.type) for c, f in zip(zip(*rows), FOUND_ARROW))]
+            if cut:
+                spans_of = ([(s["start"], s["end"]) for s in found] for _, found, _ in rows)
+                texts = (cut_words(t, own) if own else t for t, own in zip(batch.column(text).to_pylist(), spans_of))
+                columns[text] = pa.array(texts, batch.schema.field(text).type)
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, shard, symbols, chars = phrases.numbers.get, [], 0, 0
@@ -172,6 +176,10 @@ def find_overlaps(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     without an id go by the empty string. Test items come to the driver in
     blocks of bounded size, and each block takes one pass over ``docs``.
     """
+    return _find(docs, items, window, cut=False)
+
+
+def _find(docs: DataFrame, items: DataFrame, window: int, cut: bool) -> DataFrame:
     added = StructType.fromDDL(FOUND)
     docs = docs.drop(*added.names)
     docs = docs.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in added))
@@ -180,7 +188,7 @@ def find_overlaps(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     blocks = 1 + chars // ITEM_CHARS_PER_PASS
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        docs = _search(docs, Phrases([tuple(r) for r in rows], window))
+        docs = _search(docs, Phrases([tuple(r) for r in rows], window), cut and block == blocks - 1)
     return docs
 
 
@@ -196,17 +204,7 @@ def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
 
 def remove_overlaps(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """``docs`` with every span that :func:`find_overlaps` finds cut from its text; no document is dropped."""
-    names = StructType.fromDDL(FOUND).names
-    inner = docs.select(F.struct("*").alias("document"), "text")
-    found = find_overlaps(inner, items, window)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [
-                cut_words(t, [(s["start"], s["end"]) for s in spans]) if spans else t
-                for t, spans in zip(batch.column(1).to_pylist(), batch.column(3).to_pylist())
-            ]
-            yield batch.set_column(1, "text", pa.array(texts, pa.string()))
-
-    cleaned = found.mapInArrow(cut, found.schema).drop(*names)
+    # The texts are cut where they are searched: a further pass would take a Python worker more for each running task.
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("document")
+    cleaned = _find(docs.select(others, "text"), items, window, cut=True)
     return cleaned.select(*(F.col("text") if c == "text" else F.col("document")[c].alias(c) for c in docs.columns))
