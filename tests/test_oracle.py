@@ -4,13 +4,13 @@ import os
 
 import pytest
 
-from meterflow.plans import curation, quality, reports
+from meterflow.plans import curation, findings, quality, reports
 from meterflow.plans.sql import available, load_sql
 from oracle import diff_rows, duck
 
 
 def _query(name):
-    for module in (curation, reports, quality):
+    for module in (curation, reports, quality, findings):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
