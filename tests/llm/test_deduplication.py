@@ -106,6 +106,22 @@ def test_one_copy_stays_however_few_suffixes_a_task_compares_at_a_time(spark, mo
     assert got == repeats_and_keepers(docs, 50)
 
 
+@pytest.mark.parametrize("neighbours", [2, 5, 16])
+def test_sorted_and_grouped_suffixes_give_the_same_repeats(spark, monkeypatch, neighbours):
+    monkeypatch.setattr(suffixes, "NEIGHBOURS", neighbours)
+    pick, rows = random.Random(8), []
+    stock = [words(pick.randrange(40, 130), 800 + n) for n in range(6)] + [["again", "and"] * 45, ["same"] * 70]
+    for n in range(60):
+        row = words(pick.randrange(20), 900 + n)
+        for _ in range(pick.randrange(4)):
+            passage = pick.choice(stock)
+            row += passage[pick.randrange(12) : len(passage) - pick.randrange(12)] + words(pick.randrange(3), pick.random())
+        rows.append(row)
+    docs = spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.n_repeated, r.kept_in) for r in suffixes.find_repeats(docs).collect())
+    assert got == repeats_and_keepers(docs, 50)
+
+
 @pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
 def test_similar_documents_match_brute_force(spark, n, percent):
     pick, rows = random.Random(5), []
