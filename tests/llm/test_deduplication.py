@@ -177,17 +177,73 @@ def test_fingerprints_follow_edits_and_search_finds_near_copies(spark):
     made = fingerprints.fingerprints(texts)
     alone = [fingerprints.fingerprints([t])[0] for t in texts]
     assert made == alone and made[0] == made[3] and made[4] == made[5] == fingerprints.EMPTY
-    rows = spark.createDataFrame(list(enumerate(made)), "doc_id long, fingerprint string")
+    rows = spark.createDataFrame(list(enumerate(made)), "doc_id long, fingerprint binary")
     found = fingerprints.search(rows.where("doc_id = 1"), rows).collect()
     assert {(r.query_class, r.doc_class) for r in found} == {(1, 0), (1, 1)}
     assert {r.doc_id: r.class_id for r in fingerprints.classes(rows).collect()}[3] == 0
 
 
-def test_walks_read_their_last_character():
-    pick = np.random.default_rng(4)
+def edit_distance(one, two):
+    """Insertions, deletions and replaced characters between two texts, row by row of the whole table."""
+    row = np.arange(len(two) + 1)
+    two = np.array(list(two))
+    for i, c in enumerate(one, 1):
+        least = np.minimum(row[1:] + 1, row[:-1] + (two != c))
+        # Insertions run along the row: each costs one more than the cell before it.
+        row = np.minimum.accumulate(np.append(i, least) - np.arange(len(row))) + np.arange(len(row))
+    return row[-1]
+
+
+def test_search_by_fingerprints_finds_what_true_edit_distance_calls_near(spark):
+    pick = np.random.default_rng(5)
+    words = ["".join(pick.choice(list("abcdefghijklmnop"), pick.integers(2, 9))) for _ in range(400)]
+    texts = []
     for _ in range(30):
-        codes = pick.integers(97, 123, fingerprints.LONGEST).astype(np.uint32)
-        other = codes.copy()
-        other[-1] += 1
-        one, two = (fingerprints._group_hashes(c, np.array([0]))[0] for c in (codes, other))
-        assert len(one) != len(two) or (one != two).any()
+        text = list(" ".join(pick.choice(words, pick.integers(20, 250))))
+        texts.append("".join(text))
+        for _ in range(3):
+            for at in pick.integers(0, len(text), max(1, len(text) // 150)):
+                text[at : at + pick.integers(0, 3)] = pick.choice(list("xyz"), pick.integers(0, 3))
+            texts.append("".join(text))
+    near = set()
+    for i, one in enumerate(texts):
+        for j, two in enumerate(texts[:i]):
+            longer = max(len(one), len(two))
+            if abs(len(one) - len(two)) <= 0.02 * longer and edit_distance(one, two) <= 0.02 * longer:
+                near.add((i, j))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = fingerprints.add_fingerprints(rows, {"text": "fingerprint"})
+    found = {(r.query_class, r.doc_class) for r in fingerprints.search(rows, rows).collect()}
+    assert len(near) > 50
+    assert len(near & found) >= 0.9 * len(near)
+    # Texts of other families are never taken for near ones.
+    assert all(i // 4 == j // 4 for i, j in found)
+
+
+def test_fingerprints_depend_on_the_whole_text_and_on_nothing_else(spark):
+    pick = np.random.default_rng(2)
+    long = "".join(pick.choice(list("abcdefgh "), 60_000))
+    texts = [long, None, "", "a", "ab", "\U0001f600 \0 odd", long[:-1] + "!", long[:40_000], "ab", long]
+    together = fingerprints.fingerprints(texts)
+    assert together == [fingerprints.fingerprints([t])[0] for t in texts] == fingerprints._in_parts(texts)
+    assert together[1] == together[2] == fingerprints.EMPTY and together[4] == together[8] and together[0] == together[9]
+    assert len(set(together[2:8])) >= 5
+    rows = spark.createDataFrame([(0, 0), (0, 7), (1, 2), (1, 0), (3, 4), (0, 6)], "one int, two int")
+    prints = spark.createDataFrame(list(enumerate(together)), "i int, p binary")
+    got = (
+        rows.join(prints.toDF("one", "left"), "one")
+        .join(prints.toDF("two", "right"), "two")
+        .select("one", "two", fingerprints.likeness("left", "right").alias("likeness"))
+    )
+    got = {(r.one, r.two): r.likeness for r in got.collect()}
+    assert got[0, 0] == got[1, 2] == 1 and got[1, 0] == 0
+    # The shorter text is the first two thirds of the longer one.
+    assert abs(got[0, 7] - 2 / 3) < 0.05 and got[0, 6] > 0.95
+
+
+def test_fingerprint_classes_and_empty_tables(spark):
+    rows = spark.createDataFrame([(4, "x y z"), (2, "x y z"), (3, None), (1, "")], "doc_id long, text string")
+    made = fingerprints.add_fingerprints(rows, {"text": "fingerprint"})
+    assert {r.doc_id: r.class_id for r in fingerprints.classes(made).collect()} == {4: 2, 2: 2, 3: 1, 1: 1}
+    none = made.where("false")
+    assert fingerprints.search(none, made).count() == fingerprints.search(made, none).count() == 0
