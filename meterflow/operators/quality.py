@@ -35,11 +35,20 @@ def conflicting_readings(valid: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     return valid.join(conflicts, [*keys, "ts"], "left_semi").select(*keys, "ts", "line_no", "kwh")
 
 
-def late_readings(valid: DataFrame, keys=SERIES_KEYS) -> DataFrame:
-    """Lines whose time is earlier than a line before them in the same series."""
-    w = Window.partitionBy(*keys).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    latest = F.max("ts").over(w)
-    rows = valid.select("source_file", "line_no", "account_id", "ts", latest.alias("latest_before"))
+def late_readings(valid: DataFrame, keys=SERIES_KEYS, block_lines: int = 100_000) -> DataFrame:
+    """Lines whose time is earlier than a line before them in the same series.
+
+    Lines are compared within blocks of line numbers, and with the latest time
+    of all blocks before, so no task sorts a whole series.
+    """
+    block = F.floor(F.col("line_no") / block_lines).alias("block")
+    lines = valid.select("source_file", "line_no", "account_id", "ts", block)
+    before = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy(*keys, "block").agg(F.max("ts").alias("latest"))
+    earlier = blocks.select(*keys, "block", F.max("latest").over(before).alias("earlier"))
+    within = Window.partitionBy(*keys, "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    rows = lines.withColumn("within", F.max("ts").over(within)).join(earlier, [*keys, "block"], "left")
+    rows = rows.select("source_file", "line_no", "account_id", "ts", F.greatest("earlier", "within").alias("latest_before"))
     return rows.where(F.col("latest_before") > F.col("ts")).withColumn(
         "behind_minutes", F.timestamp_diff("SECOND", F.col("ts"), F.col("latest_before")) / F.lit(60.0)
     )
@@ -57,11 +66,13 @@ def off_grid_readings(valid: DataFrame, keys=SERIES_KEYS) -> DataFrame:
 
 def orphan_readings(valid: DataFrame, customers: DataFrame) -> DataFrame:
     """Accounts with readings but no customer record: line and file counts."""
-    known = customers.select("account_id").where("account_id IS NOT NULL").distinct()
+    known = customers.select("account_id").where("account_id IS NOT NULL")
+    # One row per account and file before the join, so that lines never meet the customers.
+    files = valid.groupBy("account_id", "source_file").agg(F.count(F.lit(1)).alias("n"))
     return (
-        valid.join(known, "account_id", "left_anti")
+        files.join(known, "account_id", "left_anti")
         .groupBy("account_id")
-        .agg(F.count(F.lit(1)).alias("n_lines"), F.count_distinct("source_file").alias("n_files"))
+        .agg(F.sum("n").alias("n_lines"), F.count("source_file").alias("n_files"))
     )
 
 
@@ -73,32 +84,28 @@ def file_ranges(valid: DataFrame) -> DataFrame:
 def overlapping_files(valid: DataFrame) -> DataFrame:
     """Pairs of files of one account whose reading ranges share an instant.
 
-    Ranges are joined on the account and each calendar day they cover; a pair
-    is kept only on the day its overlap starts, so each pair appears once.
+    Two ranges overlap where the later one starts within the earlier one. So the
+    day on which a file starts is joined with the days that other files cover,
+    and each pair meets once, however long it overlaps.
     """
     ranges = file_ranges(valid)
-    by_day = ranges.select(
-        "account_id",
-        "source_file",
-        "start",
-        "end",
-        F.explode(F.sequence(F.to_date("start"), F.to_date("end"), F.expr("INTERVAL 1 DAY"))).alias("day"),
-    )
-    a, b = by_day.alias("a"), by_day.alias("b")
+    covered = F.sequence(F.to_date("start"), F.to_date("end"), F.expr("INTERVAL 1 DAY"))
+    a = ranges.withColumn("day", F.explode(covered)).alias("a")
+    b = ranges.withColumn("day", F.to_date("start")).alias("b")
+    # Of two files that start at once, the first by name counts as the earlier one.
     pairs = a.join(
         b,
         (F.col("a.account_id") == F.col("b.account_id"))
         & (F.col("a.day") == F.col("b.day"))
-        & (F.col("a.source_file") < F.col("b.source_file")),
+        & (F.struct("a.start", "a.source_file") < F.struct("b.start", "b.source_file"))
+        & (F.col("b.start") <= F.col("a.end")),
     )
-    start = F.greatest("a.start", "b.start")
-    end = F.least("a.end", "b.end")
-    return pairs.where((start <= end) & (F.to_date(start) == F.col("a.day"))).select(
+    return pairs.select(
         F.col("a.account_id").alias("account_id"),
-        F.col("a.source_file").alias("file_a"),
-        F.col("b.source_file").alias("file_b"),
-        start.alias("overlap_start"),
-        end.alias("overlap_end"),
+        F.least("a.source_file", "b.source_file").alias("file_a"),
+        F.greatest("a.source_file", "b.source_file").alias("file_b"),
+        F.col("b.start").alias("overlap_start"),
+        F.least("a.end", "b.end").alias("overlap_end"),
     )
 
 
