@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.operators.calendar import holiday_list, weekend_donor, workday_donor
+from meterflow.operators.calendar import holiday_row, weekend_donor, workday_donors
 from meterflow.operators.gaps import gaps_from_times
 from meterflow.operators.impute import fill_gaps, filled_rows, observed_rows
 from meterflow.plans.catalog import MeterTables
@@ -85,8 +85,8 @@ def month_step(month_rows: DataFrame, holidays: DataFrame, state: DataFrame, sta
 
 def recent_values(times: DataFrame, holidays: DataFrame, n: int = 3) -> DataFrame:
     """The part of ``times`` (account_id, ts, ...) that slots after each account's last reading may need as donors."""
-    last = times.groupBy("account_id").agg(F.to_date(F.max("ts")).alias("_last")).withColumn("_holidays", holiday_list(holidays))
-    donors = workday_donor(F.col("_last"), F.col("_holidays"), F.lit(n)), weekend_donor(F.col("_last"), F.lit(n))
+    last = times.groupBy("account_id").agg(F.to_date(F.max("ts")).alias("_last")).crossJoin(F.broadcast(holiday_row(holidays)))
+    donors = workday_donors(F.col("_last"), F.col("_holidays"), [n])[0], weekend_donor(F.col("_last"), F.lit(n))
     first = last.select("account_id", F.least("_last", *donors).alias("_first"))
     return times.join(first, "account_id").where(F.to_date("ts") >= F.col("_first")).drop("_first")
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import RAW_SCHEMA, quarter_hours
-from meterflow.operators.impute import curate
+from meterflow.operators.impute import curate, imputation_backtest
 from meterflow.operators.readings import parse_readings
 from meterflow.operators.usage import monthly_usage_of_curated_rows
 
@@ -78,3 +78,22 @@ def test_observed_rows_survive_unchanged(spark):
     parsed = parse_readings(raw).drop("valid")
     out = run(spark, set(REMOVED)).where("status = 'N'").drop("status")
     assert parsed.exceptAll(out).count() == 0 and out.exceptAll(parsed).count() == 0
+
+
+def test_backtest_scores_times_with_all_donors(spark):
+    hol = spark.createDataFrame([(h,) for h in HOLIDAYS], "date date")
+    [row] = imputation_backtest(parse_readings(dense(spark, set())).where("valid"), hol).collect()
+    # The donors of each date from the first one on that has three; a value is the day of the month.
+    days = [START.date() + dt.timedelta(days=i) for i in range(30)]
+    free = lambda d: d.weekday() < 5 and d not in HOLIDAYS
+    errors = []
+    for day in days:
+        alike = free if free(day) else lambda d: d.weekday() >= 5
+        donors = [day - dt.timedelta(days=i) for i in range(1, 30) if alike(day - dt.timedelta(days=i))][:3]
+        if day in HOLIDAYS:
+            donors = [min((h for h in HOLIDAYS if d < h < day), default=d) for d in donors]
+        if len(set(donors) & set(days)) == 3:
+            errors.append(sum(d.day for d in donors) / 3 - day.day)
+    assert row.n_scored == 96 * len(errors)
+    assert row.mae == pytest.approx(sum(map(abs, errors)) / len(errors))
+    assert row.bias == pytest.approx(sum(errors) / len(errors))
