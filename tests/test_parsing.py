@@ -13,6 +13,7 @@ from meterflow.functions import (
     reported_period,
     year_month,
 )
+from meterflow.functions.parsing import staged_reading_columns
 
 
 def one(spark, expr, value, schema="x string"):
@@ -99,3 +100,13 @@ def test_extrapolated(spark):
 def test_reported_period(spark, year, month, expected):
     df = spark.createDataFrame([(year, month)], "y string, m string")
     assert df.select(reported_period("y", "m")).first()[0] == expected
+
+
+def test_lines_are_typed_like_single_fields(spark):
+    # Made-up texts, some of them deliberately malformed.
+    dates = ["01/05/18", "1/5/18", "1/5/2018", "12/31/69", "12/31/68", "02/29/16", "02/30/18", "2/29/1900", "13/1/18", "1/5/018", "date", None]
+    times = ["01:02:03", "1:02:03", "24:00:00", "24:00:01", "25:00:00", "1:2:3", "NA", None]
+    rows = spark.createDataFrame([(d, t) for d in dates for t in times], "date string, time string")
+    typed = staged_reading_columns(rows, number_cols=(), keep=("date", "time"))
+    assert typed.where("_ts IS NOT NULL").count() == 6 * 3
+    assert typed.where(~F.col("_ts").eqNullSafe(parse_reading_ts("date", "time"))).count() == 0
