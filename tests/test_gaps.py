@@ -67,3 +67,12 @@ def test_gap_spanning_many_days_is_not_one_task(spark):
     times = [D + dt.timedelta(hours=h) for h in range(72)]
     gaps = reading_gaps(valid_of(spark, raw_rows([(t, 1) for t in times]))).collect()
     assert len(gaps) == 71 and all(g.n_slots == 3 for g in gaps)
+
+
+def test_times_of_a_series_are_shuffled_by_day_once(spark, capsys):
+    start = dt.datetime(2018, 1, 1)
+    raw = spark.createDataFrame(raw_rows([(start, 1), (start + dt.timedelta(hours=30), 1)]), RAW_SCHEMA)
+    reading_gaps(parse_readings(raw).where("valid")).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    # Apart from the one by series and day, which its readers share, only the summary of days is dealt out anew.
+    assert sum("ENSURE_REQUIREMENTS" in line for line in shuffles) == 1
