@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 
 from helpers import RAW_SCHEMA, raw_rows
-from meterflow.operators.gaps import missing_slots, reading_gaps
+from meterflow.operators.gaps import missing_slots, packed_times, reading_gaps
 from meterflow.operators.readings import parse_readings
 
 D = dt.datetime(2018, 1, 10)
@@ -76,3 +76,17 @@ def test_times_of_a_series_are_shuffled_by_day_once(spark, capsys):
     shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
     # Apart from the one by series and day, which its readers share, only the summary of days is dealt out anew.
     assert sum("ENSURE_REQUIREMENTS" in line for line in shuffles) == 1
+
+
+def test_a_day_of_times_is_packed_into_two_rows(spark):
+    # Seven minutes off the quarter hour, each time twice.
+    times = [D + dt.timedelta(minutes=7 + 15 * i) for i in range(96)] * 2
+    packed = packed_times(valid_of(spark, raw_rows([(t, 1) for t in times]))).orderBy("base").collect()
+    assert [(r.base, r.quarters) for r in packed] == [(D + dt.timedelta(minutes=7 + 720 * i), 2**48 - 1) for i in range(2)]
+
+
+def test_gaps_around_noon_midnight_and_between_clocks(spark):
+    at = lambda hour, minute, second=0: D + dt.timedelta(hours=hour, minutes=minute, seconds=second)
+    times = [at(11, 45), at(12, 30), at(12, 37, 30), at(23, 59, 59), at(24, 0), at(24, 19, 59), at(24, 40)]
+    gaps = reading_gaps(valid_of(spark, raw_rows([(t, 1) for t in times]))).orderBy("gap_start").collect()
+    assert [(g.gap_start, g.gap_end) for g in gaps] == [(times[0], times[1]), (times[2], times[3]), (times[5], times[6])]
