@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from meterflow.operators.calendar import holiday_row, weekend_donor, workday_donors
 from meterflow.operators.gaps import gaps_from_times
-from meterflow.operators.impute import fill_gaps, filled_rows, observed_rows
+from meterflow.operators.impute import daily_points, fill_gaps, filled_rows, observed_rows
 from meterflow.plans.catalog import MeterTables
 from meterflow.session import scratch_dir
 from meterflow.sinks.files import _fs
@@ -76,8 +76,7 @@ def month_step(month_rows: DataFrame, holidays: DataFrame, state: DataFrame, sta
     gaps = gaps_from_times(all_times.select("account_id", "ts"), KEYS)
     if start is not None:
         gaps = gaps.where(F.col("gap_end") >= F.lit(start).cast("timestamp_ntz"))
-    values = all_times.where(F.col("value").isNotNull()).select("account_id", F.col("ts").alias("donor_ts"), "value")
-    filled = fill_gaps(gaps, values, holidays, KEYS, n)
+    filled = fill_gaps(gaps, daily_points(all_times.withColumnRenamed("value", "kwh"), KEYS), holidays, KEYS, n)
     rows = observed_rows(month_rows).unionByName(filled_rows(filled, KEYS))
 
     return rows, recent_values(all_times, holidays, n)

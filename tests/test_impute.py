@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import RAW_SCHEMA, quarter_hours
-from meterflow.operators.impute import curate, imputation_backtest
+from meterflow.operators.impute import curate, filled_slots, imputation_backtest
 from meterflow.operators.readings import parse_readings
 from meterflow.operators.usage import monthly_usage_of_curated_rows
 
@@ -97,3 +97,15 @@ def test_backtest_scores_times_with_all_donors(spark):
     assert row.n_scored == 96 * len(errors)
     assert row.mae == pytest.approx(sum(map(abs, errors)) / len(errors))
     assert row.bias == pytest.approx(sum(errors) / len(errors))
+
+
+def test_gaps_and_donors_come_from_one_pass_over_the_lines(spark, capsys, workdir):
+    hol = spark.createDataFrame([(h,) for h in HOLIDAYS], "date date")
+    dense(spark, set(REMOVED)).write.parquet(f"{workdir}/lines")
+    filled = filled_slots(parse_readings(spark.read.parquet(f"{workdir}/lines")).where("valid"), hol)
+    assert filled.count() == len(REMOVED)
+    filled.collect()
+    capsys.readouterr()
+    filled.explain()
+    final = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1 and "ReusedExchange" in final
