@@ -13,7 +13,8 @@ from meterflow.functions import (
     reported_period,
     year_month,
 )
-from meterflow.functions.parsing import staged_reading_columns
+from meterflow.functions.parsing import TIME_PATTERN, staged_reading_columns
+from meterflow.operators.readings import parse_readings
 
 
 def one(spark, expr, value, schema="x string"):
@@ -110,3 +111,11 @@ def test_lines_are_typed_like_single_fields(spark):
     typed = staged_reading_columns(rows, number_cols=(), keep=("date", "time"))
     assert typed.where("_ts IS NOT NULL").count() == 6 * 3
     assert typed.where(~F.col("_ts").eqNullSafe(parse_reading_ts("date", "time"))).count() == 0
+
+
+def test_a_filter_on_typed_lines_does_not_type_them_again(spark, capsys):
+    columns = "source_file string, line_no long, Account_ID string, date string, time string, kwh string, peak_kwh string"
+    raw = spark.createDataFrame([("f", 1, "a", "01/05/18", "00:15:00", "1", "2")], columns)
+    parse_readings(raw).where("valid").select("ts").explain(True)
+    optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert optimized.count(TIME_PATTERN) == 1
