@@ -27,18 +27,13 @@ def merge_history(store: DataFrame, new: DataFrame) -> DataFrame:
     """Upsert ``new`` curated rows into ``store``: ``account_id, ts, kwh, peak_kwh, status, source_file``."""
 
     def side(df: DataFrame, rank: int) -> DataFrame:
+        # Columns that decide come first; the rest only travels with them.
+        observed = (~is_filled_status("status")).alias("observed")
+        row = F.struct(F.lit(rank).alias("side"), observed, "source_file", "line_no", "kwh", "peak_kwh", "status")
         return df.where(F.col("account_id").isNotNull() & F.col("ts").isNotNull()).select(
-            "account_id",
-            "ts",
-            F.struct("kwh", "peak_kwh", "status", "source_file").alias("row"),
-            F.struct(
-                F.lit(rank).alias("side"),
-                (~is_filled_status("status")).alias("observed"),
-                "source_file",
-                "line_no",
-            ).alias("priority"),
+            "account_id", "ts", row.alias("row")
         )
 
     both = side(store, 0).unionByName(side(new, 1))
-    best = both.groupBy("account_id", "ts").agg(F.max_by("row", "priority").alias("row"))
+    best = both.groupBy("account_id", "ts").agg(F.max("row").alias("row"))
     return best.select("account_id", "ts", "row.kwh", "row.peak_kwh", "row.status", "row.source_file")
