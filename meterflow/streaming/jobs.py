@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,9 @@ from meterflow.operators import audit, gaps, impute
 from meterflow.operators.readings import parse_readings
 from meterflow.operators.usage import curated_lines
 from meterflow.session import scratch_dir
-from meterflow.sinks import current_parts, exists, read_version, remove_own, replace_parts, write_per_key
+from meterflow.sinks import current_parts, exists, read_version, remove_own, replace_parts
 
-CURATED_SCHEMA = "line_no long, account_id string, ts timestamp_ntz, kwh double, peak_kwh double, status string, source_file string"
+CURATED_SCHEMA = "line_no long, account_id string, ts timestamp_ntz, kwh double, peak_kwh double, status string, source_file string, part string"
 MONTHLY_KEYS = ["account_id", "Year_Month"]
 
 
@@ -43,9 +44,10 @@ def curate_stream(
 ):
     """Curate each batch of source files as it lands; write curated rows and audit rows.
 
-    Curated rows go to ``curated_dir`` keyed by source file. When more lines of
-    a file arrive later, the file is curated anew with all its lines, and a
-    replayed batch replaces its own output. Audit rows go to ``audit_dir``
+    Each batch adds one part to the table at ``curated_dir``, however many source
+    files it brings. When more lines of a file arrive later, the file is curated
+    anew with all its lines and replaced in its part, and so a replayed batch
+    replaces its own output. Audit rows go to ``audit_dir``
     under the batch id; :func:`read_stream_audit` sums them up by file.
     Returns the started query.
     """
@@ -54,7 +56,7 @@ def curate_stream(
         spark = batch.sparkSession
         staged = scratch_dir(spark, "stream-lines")
         _with_earlier_lines(parse_readings(batch), curated_dir).write.mode("overwrite").parquet(staged)
-        write_per_key(impute.curate(spark.read.parquet(staged), holidays), curated_dir, "source_file", fmt="parquet")
+        _replace_files(impute.curate(spark.read.parquet(staged), holidays), spark.read.parquet(staged), curated_dir)
         sizes = batch.select("source_file", "file_size") if "file_size" in batch.columns else None
         rows = audit.file_audit(batch, _now_text(), prefix, sizes)
         rows.write.mode("overwrite").parquet(f"{audit_dir}/batch={batch_id}")
@@ -63,6 +65,25 @@ def curate_stream(
     return _start(lines, per_batch, checkpoint, trigger)
 
 
+def _replace_files(curated: DataFrame, lines: DataFrame, curated_dir: str) -> None:
+    """Store ``curated``, all rows of the source files in ``lines``: known files in their old parts, the others in a new one."""
+    spark, new = curated.sparkSession, f"v-{uuid.uuid4().hex}"
+    files = lines.select("source_file").distinct()
+    parts = []
+    if exists(spark, curated_dir):
+        stored = spark.read.schema(CURATED_SCHEMA).parquet(curated_dir)
+        # One name for each earlier batch that brought lines of these files.
+        parts = [r[0] for r in stored.join(files, "source_file", "left_semi").select("part").distinct().collect()]
+    if not parts:
+        curated.write.parquet(f"{curated_dir}/part={new}")
+        return
+    touched = stored.where(F.col("part").isin(parts))
+    homes = touched.select("source_file", "part").distinct()
+    placed = curated.join(homes, "source_file", "left").withColumn("part", F.coalesce("part", F.lit(new)))
+    rows = placed.unionByName(touched.join(files, "source_file", "left_anti"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(curated_dir)
+
+
 def _with_earlier_lines(parsed: DataFrame, curated_dir: str) -> DataFrame:
     """``parsed`` and the observed lines of the same files that earlier batches have written."""
     spark = parsed.sparkSession

@@ -77,6 +77,21 @@ def test_file_that_arrives_in_two_parts_is_curated_whole(spark, workdir):
     assert [(r.Source, r.Row_Count) for r in read_stream_audit(spark, f"{workdir}/audit").collect()] == [("f", 4)]
 
 
+def test_batch_of_many_files_is_one_part_and_a_file_that_comes_again_is_replaced_in_it(spark, workdir):
+    schema = "source_file string, line_no long, Account_ID string, date string, time string, kwh string, peak_kwh string"
+    hol = spark.createDataFrame([], "date date")
+    first = [(f"f{i}", n, "1", "01/10/18", t, "1", "0") for i in range(30) for n, t in ((2, "00:00:00"), (3, "01:00:00"))]
+    again = [("f7", 4, "1", "01/10/18", "02:00:00", "3", "0"), ("g", 2, "1", "01/10/18", "00:00:00", "1", "0")]
+    for rows in (first, again):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{workdir}/landing")
+        lines = line_stream(spark, f"{workdir}/landing", spark.createDataFrame(rows, schema).schema, "*.parquet")
+        curate_stream(lines, hol, f"{workdir}/curated", f"{workdir}/audit", f"{workdir}/ck").awaitTermination()
+        assert len([name for name in os.listdir(f"{workdir}/curated") if "=" in name]) == (1 if rows is first else 2)
+    want = curate(parse_readings(spark.createDataFrame(first + again, schema)), hol)
+    got = spark.read.parquet(f"{workdir}/curated").select(*want.columns)
+    assert diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) == []
+
+
 def test_last_readings_follow_raw_files_in_any_order_and_over_a_restart(spark, workdir):
     def land(name, *readings):
         os.makedirs(f"{workdir}/imd", exist_ok=True)
